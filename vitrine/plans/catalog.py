@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.operators import cleaning, enrich, filters, history, listings, scoring, specs
+from vitrine.session import checkpoint_dir
 from vitrine.sources.tables import Tables
 
 
@@ -87,6 +88,7 @@ class Catalog:
         from a stored copy keeps HTML extraction and the joins out of those
         plans and cuts the lineage (one row per current product is small).
         """
+        checkpoint_dir(self.tables.spark)
         return self.clean.checkpoint(eager=True)
 
     def available(self, basis: str = "prix_min") -> DataFrame:

@@ -16,8 +16,11 @@ from vitrine.operators import (
     enrich,
     filters,
     history,
+    identity,
     listings,
     pages,
+    price_model,
+    profiles,
     ranking,
     reports,
     scoring,
@@ -356,3 +359,24 @@ def product_cards(spark: SparkSession, root: str) -> DataFrame:
     """Display cards of every product ranked under the twenty-rule profile."""
     s = catalog(spark, root).scored(scoring.default_rules("prix_min"))
     return reports.product_cards(ranking.global_rank(s, ranking.score_order()))
+
+
+# ----------------------------------------------------------------- profiles, groups, model
+
+
+def latest_profiles(spark: SparkSession, root: str) -> DataFrame:
+    return profiles.latest_profiles(Tables(spark, root).profiles).select(
+        "profile_id", "updated_at", "price_basis", "weights_ok", "min_cpu_benchmark",
+        "min_res_width", "min_screen", "max_screen", "page_size")
+
+
+def product_identity_groups(spark: SparkSession, root: str) -> DataFrame:
+    return identity.product_identity_groups(catalog(spark, root).listings)
+
+
+def fair_price_model(spark: SparkSession, root: str) -> DataFrame:
+    """Available products ranked by how far below their learned price they sell."""
+    rows = catalog(spark, root).available("prix_min")
+    model = price_model.fit_price_model(rows)
+    scored = price_model.rank_by_discount(model, rows)
+    return ranking.global_rank(scored, [F.col("discount").desc_nulls_last(), F.col("product_id")])

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import tempfile
+import uuid
+
 from pyspark.sql import SparkSession
 
 DEFAULTS = {
@@ -26,8 +29,25 @@ def build_session(master: str | None = None, app: str = "vitrine",
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints and work tables."""
-    d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not d:
+    """The shared folder the cluster names for checkpoints and work tables.
+
+    Read from the session. Only a local-mode session without one gets a
+    fresh private folder (local disk is shared by its single machine); on a
+    cluster the setting is required.
+    """
+    sc = spark.sparkContext
+    d = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if d:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(d)
+        return d
+    if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-    return d
+    d = tempfile.mkdtemp(prefix="vitrine-")
+    sc.setCheckpointDir(d)
+    return sc.getCheckpointDir() or d
+
+
+def work_path(spark: SparkSession, name: str) -> str:
+    """A new, unique folder path under the checkpoint folder for one run."""
+    return f"{checkpoint_dir(spark).rstrip('/')}/vitrine/{name}-{uuid.uuid4().hex}"

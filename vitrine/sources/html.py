@@ -253,15 +253,20 @@ def _fields(spec: str) -> list[StructField]:
     return list(_parse_datatype_string(spec).fields)
 
 
+# Inputs whose estimated size is under this are spread over all cores before
+# parsing; larger inputs already come in many file splits.
+SPREAD_BELOW_BYTES = 512 * 1024 * 1024
+
+
 def spread_for_python(df: DataFrame) -> DataFrame:
-    """Give Python extraction at least one partition per core.
+    """Give Python extraction at least one partition per core on small inputs.
 
-    Large inputs already arrive in many file splits and are left alone, so
-    no shuffle is added at scale.
+    Decided on Catalyst's size estimate, so nothing is executed; large
+    inputs are left as they are and no shuffle is added at scale.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    if size < SPREAD_BELOW_BYTES:
+        return df.repartition(df.sparkSession.sparkContext.defaultParallelism)
     return df
 
 

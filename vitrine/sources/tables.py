@@ -34,6 +34,13 @@ class Tables:
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
 
+    def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
+        """The table read as a file stream (a single file or a folder of files)."""
+        r = self.spark.readStream.schema(self.read(name).schema)
+        if files_per_batch:
+            r = r.option("maxFilesPerTrigger", files_per_batch)
+        return r.parquet(self.path(name) + "*")
+
     @property
     def listing_rows(self) -> DataFrame:
         return self.read("listing_rows")
