@@ -88,7 +88,7 @@ def crawl_count_parts(rows: DataFrame) -> DataFrame:
     per-crawl counters (``product_id`` null) and distinct on-time product
     ids, so merged batches give exact distinct counts.
     """
-    late = (F.unix_seconds(col_("loaded_at")) - F.unix_seconds(col_("crawl_ts"))) > ON_TIME
+    late = (F.unix_micros(col_("loaded_at")) - F.unix_micros(col_("crawl_ts"))) > ON_TIME * 1_000_000
     counts = rows.groupBy("crawl_ts").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count(F.when(late, F.lit(1))).alias("n_late_rows")) \
