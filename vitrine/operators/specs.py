@@ -86,16 +86,20 @@ def dedupe_last(specs: DataFrame) -> DataFrame:
 
 def build_catalog_from_specs(specs: DataFrame,
                              names: tuple[str, ...] = CATALOG_SPEC_NAMES) -> DataFrame:
-    """Wide raw catalog: one row per product, one text column per chosen name."""
+    """Wide raw catalog: one row per product, one text column per chosen name.
+
+    After the first aggregate a product has one row per distinct name, so
+    gathering its (name, value) pairs into a map is bounded by the page
+    schema, not by the number of captures.
+    """
     per_name = _latest_per_name(specs).where(F.col("name").isin(*names, _ANY_ROW))
-    latest = F.max("captured_at").alias("_latest")
-    picks = [F.max(F.when(F.col("name") == n, F.struct("captured_at", "value"))).alias(f"_{i}")
-             for i, n in enumerate(names)]
-    wide = per_name.groupBy("product_id").agg(latest, *picks)
-    return wide.select(
-        "product_id",
-        *[F.when(F.col(f"_{i}.captured_at") == F.col("_latest"), F.col(f"_{i}.value"))
-          .alias(column_name(n)) for i, n in enumerate(names)])
+    wide = per_name.groupBy("product_id").agg(
+        F.max("captured_at").alias("_latest"),
+        F.collect_list(F.struct("name", "captured_at", "value")).alias("_kv"))
+    current = F.filter("_kv", lambda x: x["captured_at"] == F.col("_latest"))
+    pairs = F.map_from_entries(F.transform(current, lambda x: F.struct(x["name"], x["value"])))
+    return wide.select("product_id", pairs.alias("_m")).select(
+        "product_id", *[F.col("_m").getItem(n).alias(column_name(n)) for n in names])
 
 
 def spec_label_coverage(long_specs: DataFrame) -> DataFrame:
