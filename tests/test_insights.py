@@ -111,3 +111,33 @@ def test_price_model_finds_the_bargain(spark):
     ranked = price_model.rank_by_discount(model, df, features=("coeurs", "memoire_ram")) \
         .orderBy(F.desc("discount")).first()
     assert ranked.product_id == "p013" and ranked.discount > 0.3
+
+
+def test_profile_match_counts_brute_force(spark):
+    from vitrine.operators import profiles
+
+    c = catalog(spark, data_dir(FOLDER))
+    latest = profiles.latest_profiles(c.tables.profiles)
+    products = c.available("prix_min")
+    got = {r.profile_id: r.n_match for r in profiles.profile_match_counts(latest, products).collect()}
+    prods = products.select("cpu_benchmark", "res_width", "taille", "type_c", "marque").collect()
+
+    def norm(b):
+        return None if b is None else b.strip().lower()
+
+    def passes(p, f):
+        checks = [
+            f.min_cpu_benchmark is None or (p.cpu_benchmark is not None and p.cpu_benchmark > f.min_cpu_benchmark),
+            f.min_res_width is None or (p.res_width is not None and p.res_width >= f.min_res_width),
+            f.min_screen is None or (p.taille is not None and p.taille >= f.min_screen),
+            f.max_screen is None or (p.taille is not None and p.taille <= f.max_screen),
+            f.type_c_pattern is None or (p.type_c is not None and f.type_c_pattern in p.type_c),
+            f.brand_only is None or (p.marque is not None and norm(p.marque) == norm(f.brand_only)),
+            f.brand_exclude is None or p.marque is None or norm(p.marque) != norm(f.brand_exclude),
+        ]
+        return all(checks)
+
+    profs = latest.collect()
+    assert len(got) == len(profs)
+    for f in profs:
+        assert got[f.profile_id] == sum(passes(p, f) for p in prods), f.profile_id

@@ -380,3 +380,10 @@ def fair_price_model(spark: SparkSession, root: str) -> DataFrame:
     model = price_model.fit_price_model(rows)
     scored = price_model.rank_by_discount(model, rows)
     return ranking.global_rank(scored, [F.col("discount").desc_nulls_last(), F.col("product_id")])
+
+
+def profile_match_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Per current profile, the available products passing its filters."""
+    c = catalog(spark, root)
+    latest = profiles.latest_profiles(c.tables.profiles)
+    return profiles.profile_match_counts(latest, c.available("prix_min"))
