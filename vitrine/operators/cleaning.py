@@ -83,6 +83,17 @@ def display_names(raw: DataFrame) -> DataFrame:
 TEXT_DEFAULTS = ("stockage", "usb", "composition", "image_url")
 
 
+def add_columns(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Add the absent columns as null text; existing columns stay as they are."""
+    missing = [c for c in columns if c not in df.columns]
+    return df.withColumns({c: F.lit(None).cast("string") for c in missing}) if missing else df
+
+
+def fill_defaults(df: DataFrame, columns: tuple[str, ...] = TEXT_DEFAULTS) -> DataFrame:
+    """Missing text becomes '' in the given columns (those present)."""
+    return df.withColumns({c: F.coalesce(F.col(c), F.lit("")) for c in columns if c in df.columns})
+
+
 def clean_catalog(raw: DataFrame) -> DataFrame:
     """Every typed feature of an enriched raw catalog, in one projection.
 

@@ -15,12 +15,7 @@ from pyspark.sql import functions as F
 
 from vitrine.functions.ratings import adjust_gpu, gpu_lookup_name, lookup_url
 from vitrine.operators.listings import latest_per_key
-from vitrine.sources.html import (
-    RATING_FIELDS,
-    explode_html,
-    first_centred_rating,
-    last_centred_rating,
-)
+from vitrine.sources.html import BOTH_RATINGS_FIELDS, both_centred_ratings, explode_html
 
 # Addresses of the rating site's search pages; the name follows '='.
 CPU_LOOKUP = "https://notes-materiel.example/cpu_lookup.php?cpu="
@@ -40,20 +35,33 @@ def distinct_keys(catalog: DataFrame, cpu_col: str = CPU_KEY, gpu_col: str = GPU
     return pairs.groupBy("k.kind", "k.name").agg(F.count(F.lit(1)).alias("n_products"))
 
 
-def page_ratings(rating_pages: DataFrame, kind: str) -> DataFrame:
+def all_page_ratings(rating_pages: DataFrame) -> DataFrame:
+    """Both candidate ratings of every captured lookup page, in one parse.
+
+    ``first_rating`` is read from the first exactly centred cell (the CPU
+    rule), ``last_rating`` from the last one (the GPU rule). Failed fetches
+    and unreadable cells rate 0. CPU and GPU dimensions share this one
+    Python pass.
+    """
+    ok = rating_pages.where((F.col("status") == 200) & F.col("html").isNotNull())
+    read = explode_html(ok, both_centred_ratings, BOTH_RATINGS_FIELDS, keep=["rating_id"])
+    return (rating_pages.select("rating_id", "kind", "lookup_url", "fetched_at")
+            .join(read, "rating_id", "left")
+            .select("rating_id", "kind", "lookup_url", "fetched_at",
+                    F.coalesce("first_rating", F.lit(0)).cast("long").alias("first_rating"),
+                    F.coalesce("last_rating", F.lit(0)).cast("long").alias("last_rating")))
+
+
+def page_ratings(rating_pages: DataFrame, kind: str, read: DataFrame | None = None) -> DataFrame:
     """Rating read from every captured lookup page of one kind.
 
     CPU pages use the first exactly centred cell, GPU pages the last one.
-    Failed fetches and unreadable cells rate 0.
+    ``read`` may pass an existing ``all_page_ratings`` result to share it.
     """
-    pages = rating_pages.where(F.col("kind") == kind)
-    ok = pages.where((F.col("status") == 200) & F.col("html").isNotNull())
-    extractor = first_centred_rating if kind == "cpu" else last_centred_rating
-    read = explode_html(ok, extractor, RATING_FIELDS, keep=["rating_id"])
-    return (pages.select("rating_id", "lookup_url", "fetched_at")
-            .join(read, "rating_id", "left")
-            .select("rating_id", "lookup_url", "fetched_at",
-                    F.coalesce("rating", F.lit(0)).cast("long").alias("rating")))
+    rating = "first_rating" if kind == "cpu" else "last_rating"
+    read = all_page_ratings(rating_pages) if read is None else read
+    return (read.where(F.col("kind") == kind)
+            .select("rating_id", "lookup_url", "fetched_at", F.col(rating).alias("rating")))
 
 
 def latest_ratings(ratings: DataFrame) -> DataFrame:
@@ -61,19 +69,21 @@ def latest_ratings(ratings: DataFrame) -> DataFrame:
     return latest_per_key(ratings, ["lookup_url"], ["fetched_at", "rating_id"], ["rating"])
 
 
-def build_cpu_dim(catalog: DataFrame, rating_pages: DataFrame) -> DataFrame:
+def build_cpu_dim(catalog: DataFrame, rating_pages: DataFrame,
+                  read: DataFrame | None = None) -> DataFrame:
     """One CPU rating per distinct raw name; missing or failed lookups rate 0."""
     names = catalog.select(F.coalesce(CPU_KEY, F.lit("")).alias(CPU_KEY)).distinct()
-    rated = latest_ratings(page_ratings(rating_pages, "cpu"))
+    rated = latest_ratings(page_ratings(rating_pages, "cpu", read))
     return (names.withColumn("lookup_url", lookup_url(CPU_KEY, CPU_LOOKUP))
             .join(rated, "lookup_url", "left")
             .select(CPU_KEY, F.coalesce("rating", F.lit(0)).cast("long").alias("cpu_benchmark")))
 
 
-def build_gpu_dim(catalog: DataFrame, rating_pages: DataFrame) -> DataFrame:
+def build_gpu_dim(catalog: DataFrame, rating_pages: DataFrame,
+                  read: DataFrame | None = None) -> DataFrame:
     """One adjusted GPU rating per distinct raw name; the key stays raw."""
     names = catalog.select(F.coalesce(GPU_KEY, F.lit("")).alias(GPU_KEY)).distinct()
-    rated = latest_ratings(page_ratings(rating_pages, "gpu"))
+    rated = latest_ratings(page_ratings(rating_pages, "gpu", read))
     return (names.withColumn("lookup_url", lookup_url(gpu_lookup_name(GPU_KEY), GPU_LOOKUP))
             .join(rated, "lookup_url", "left")
             .select(GPU_KEY,

@@ -60,13 +60,18 @@ class Catalog:
     def specs_wide(self) -> DataFrame:
         return specs.build_catalog_from_specs(self.tables.product_specs)
 
+    @cached_property
+    def page_ratings(self) -> DataFrame:
+        """Both ratings of every captured lookup page (one Python pass)."""
+        return enrich.all_page_ratings(self.tables.rating_pages)
+
     @cached_property
     def cpu_dim(self) -> DataFrame:
-        return enrich.build_cpu_dim(self.specs_wide, self.tables.rating_pages)
+        return enrich.build_cpu_dim(self.specs_wide, self.tables.rating_pages, self.page_ratings)
 
     @cached_property
     def gpu_dim(self) -> DataFrame:
-        return enrich.build_gpu_dim(self.specs_wide, self.tables.rating_pages)
+        return enrich.build_gpu_dim(self.specs_wide, self.tables.rating_pages, self.page_ratings)
 
     @cached_property
     def overlay(self) -> DataFrame:

@@ -210,6 +210,17 @@ def last_centred_rating(html: str) -> list[tuple]:
     return [(_cell_rating(cells[-1] if cells else None),)]
 
 
+BOTH_RATINGS_FIELDS = "first_rating long, last_rating long"
+
+
+def both_centred_ratings(html: str) -> list[tuple]:
+    """First and last exactly centred ratings of a page, read in one parse."""
+    cells = _centred_cells(html)
+    if not cells:
+        return [(0, 0)]
+    return [(_cell_rating(cells[0]), _cell_rating(cells[-1]))]
+
+
 def _offer_panel(root: Node) -> Node | None:
     results = root.find("div", id="results")
     return results.find("div", "panel") if results is not None else None

@@ -62,6 +62,20 @@ def read_listings_csv(spark: SparkSession, path: str) -> DataFrame:
         .option("escape", '"').csv(path)
 
 
+def read_csv_history(spark: SparkSession, folder: str,
+                     prefix: str = "get_laptops_urls") -> DataFrame:
+    """Every legacy CSV backup of a folder in one scan.
+
+    The version is the integer after the file name's last '_' (epoch
+    seconds), read from each row's file metadata.
+    """
+    schema = "product_id string, url string, image_url string, prix double"
+    rows = (spark.read.schema(schema).option("header", True).option("multiLine", True)
+            .option("escape", '"').csv(f"{folder.rstrip('/')}/{prefix}_*.csv"))
+    version = F.regexp_extract(F.col("_metadata.file_name"), r"_([0-9]+)\.csv$", 1).cast("long")
+    return rows.select("*", version.alias("version"))
+
+
 def cached_table(spark: SparkSession, store: str, name: str,
                  compute: Callable[[], DataFrame], overwrite: bool = False) -> DataFrame:
     """The latest stored version of ``name``, or compute, store and return it.
