@@ -27,7 +27,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return round(v, 6) + 0.0
+        return v + 0.0
     if isinstance(v, datetime):
         if v.tzinfo is not None:
             v = v.astimezone(timezone.utc).replace(tzinfo=None)
@@ -38,7 +38,16 @@ def _norm(v):
 
 
 def _key(row):
-    return tuple((x is None, str(type(x)), x if x is not None else 0) for x in row)
+    return tuple((x is None, str(type(x)), round(x, 6) if isinstance(x, float) else
+                  (x if x is not None else 0)) for x in row)
+
+
+def _same(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_same(x, y) for x, y in zip(a, b))
+    return a == b
 
 
 def canonical(rows):
@@ -60,5 +69,5 @@ def assert_same(spark_df, con, sql: str):
     left = spark_rows(spark_df)
     right = duck_rows(con, sql, spark_df.columns)
     assert len(left) == len(right), f"row counts differ: {len(left)} vs {len(right)}"
-    diff = [(a, b) for a, b in zip(left, right) if a != b]
+    diff = [(a, b) for a, b in zip(left, right) if not _same(a, b)]
     assert not diff, f"{len(diff)} rows differ, first: {diff[:3]}"

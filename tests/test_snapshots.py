@@ -12,8 +12,8 @@ from vitrine.sources import snapshots
 
 
 def _listings(spark, day, prices):
-    rows = [(dt.datetime(2025, 1, day), f"p{i}", f"https://s.example/{i},x.html", None, p)
-            for i, p in enumerate(prices)]
+    rows = [(dt.datetime(2025, 1, day), f"p{i}", f"https://s.example/{i},x.html",
+             None if i % 2 else "", p) for i, p in enumerate(prices)]
     return spark.createDataFrame(rows, "snapshot_ts timestamp, product_id string, url string, "
                                        "image_url string, prix double")
 

@@ -38,7 +38,8 @@ def export_listings_csv(listings: DataFrame, folder: str, epoch_seconds: int) ->
     """Write one crawl's listings as the legacy CSV backup and return its path.
 
     The header is ',url,image_url,prix' (the id column has no name), null
-    fields are empty and quoting happens only where needed. Spark writes the
+    fields are empty, an empty text is written as "" so it reads back as
+    '', and quoting happens only where needed. Spark writes the
     single part file; it is then given its versioned name.
     """
     name = f"get_laptops_urls_{epoch_seconds}.csv"
@@ -46,7 +47,7 @@ def export_listings_csv(listings: DataFrame, folder: str, epoch_seconds: int) ->
     (listings.select(F.col("product_id").alias(""), "url", "image_url",
                      F.col("prix").cast("double").alias("prix"))
      .coalesce(1).write.mode("overwrite")
-     .option("header", True).option("emptyValue", "").option("nullValue", "")
+     .option("header", True).option("nullValue", "")
      .csv(staging))
     spark = listings.sparkSession
     part = next(p for p in list_names(spark, staging) if p.startswith("part-"))
