@@ -387,3 +387,11 @@ def profile_match_counts(spark: SparkSession, root: str) -> DataFrame:
     c = catalog(spark, root)
     latest = profiles.latest_profiles(c.tables.profiles)
     return profiles.profile_match_counts(latest, c.available("prix_min"))
+
+
+def best_value_page(spark: SparkSession, root: str) -> DataFrame:
+    """First result page of the twenty-rule ranking of available products,
+    before any preference filter: the five best-value products now."""
+    s = catalog(spark, root).scored(scoring.default_rules("prix_min"))
+    return ranking.rank_page(s, start=0, n=5,
+                             columns=("url", "marque", "reference", "prix", "prix_min", "total"))
