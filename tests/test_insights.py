@@ -141,3 +141,42 @@ def test_profile_match_counts_brute_force(spark):
     assert len(got) == len(profs)
     for f in profs:
         assert got[f.profile_id] == sum(passes(p, f) for p in prods), f.profile_id
+
+
+def test_score_profiles_matches_per_profile_scoring(spark):
+    from vitrine.operators import profile_scoring, profiles, scoring
+
+    c = catalog(spark, data_dir(FOLDER))
+    latest = profiles.latest_profiles(c.tables.profiles)
+    pages = {}
+    for r in profile_scoring.score_profiles(latest, c.clean_stored, slice_rows=20).collect():
+        pages.setdefault(r.profile_id, []).append(r)
+    chosen = latest.orderBy("profile_id").limit(12).collect()
+    for p in chosen:
+        basis = p.price_basis if p.price_basis in profile_scoring.BASES else "prix_min"
+        rules = scoring.default_rules(basis)
+        if p.weights_ok:
+            rules = [r.with_weight(w) for r, w in zip(rules, p.weights)]
+        rows = scoring.score(c.available(basis), rules).collect()
+
+        def norm(b):
+            return None if b is None else b.strip().lower()
+
+        def ok(x):
+            return all([
+                p.min_cpu_benchmark is None or (x.cpu_benchmark is not None and x.cpu_benchmark > p.min_cpu_benchmark),
+                p.min_res_width is None or (x.res_width is not None and x.res_width >= p.min_res_width),
+                p.min_screen is None or (x.taille is not None and x.taille >= p.min_screen),
+                p.max_screen is None or (x.taille is not None and x.taille <= p.max_screen),
+                p.type_c_pattern is None or p.type_c_pattern in (x.type_c or ""),
+                p.brand_only is None or (x.marque is not None and norm(x.marque) == norm(p.brand_only)),
+                p.brand_exclude is None or x.marque is None or norm(x.marque) != norm(p.brand_exclude),
+            ])
+
+        size = p.page_size if p.page_size and p.page_size >= 1 else 5
+        want = sorted((x for x in rows if ok(x)), key=lambda x: (-x.total, x.product_id))[:size]
+        got = sorted(pages.get(p.profile_id, []), key=lambda r: r["rank"])
+        assert [g.product_id for g in got] == [w.product_id for w in want], p.profile_id
+        for g, w in zip(got, want):
+            assert math.isclose(g.total, w.total, rel_tol=1e-9, abs_tol=1e-9)
+            assert (g.score is None and w.score is None) or math.isclose(g.score, w.score, abs_tol=1e-9)

@@ -20,6 +20,7 @@ from vitrine.operators import (
     listings,
     pages,
     price_model,
+    profile_scoring,
     profiles,
     ranking,
     reports,
@@ -395,3 +396,10 @@ def best_value_page(spark: SparkSession, root: str) -> DataFrame:
     s = catalog(spark, root).scored(scoring.default_rules("prix_min"))
     return ranking.rank_page(s, start=0, n=5,
                              columns=("url", "marque", "reference", "prix", "prix_min", "total"))
+
+
+def score_profiles(spark: SparkSession, root: str) -> DataFrame:
+    """Each current profile's first result page under its own basis, weights and filters."""
+    c = catalog(spark, root)
+    latest = profiles.latest_profiles(c.tables.profiles)
+    return profile_scoring.score_profiles(latest, c.clean_stored)
