@@ -79,3 +79,18 @@ def test_add_columns_and_defaults(spark):
     out = fill_defaults(add_columns(df, ["usb", "poids"]))
     assert out.columns == ["x", "usb", "poids"] and tuple(out.first()) == ("a", "", None)
     assert out.select(F.col("poids")).first()[0] is None
+
+
+def test_export_job_round_trips_the_latest_crawl(spark):
+    from tests.compare import canonical
+    from tests.conftest import data_dir
+    from vitrine.plans import refresh
+    from vitrine.plans.catalog import catalog
+
+    for folder in ("sf0.01", "odd"):
+        root = data_dir(folder)
+        back = refresh.export_snapshot_csv(spark, root)
+        c = catalog(spark, root)
+        now = c.listings.where(F.col("crawl_ts") == c.latest) \
+            .select("product_id", "url", "image_url", "prix")
+        assert canonical(back.collect()) == canonical(now.collect()), folder

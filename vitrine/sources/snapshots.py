@@ -44,23 +44,37 @@ def export_listings_csv(listings: DataFrame, folder: str, epoch_seconds: int) ->
     """
     name = f"get_laptops_urls_{epoch_seconds}.csv"
     staging = f"{folder.rstrip('/')}/_staging_{epoch_seconds}"
-    (listings.select(F.col("product_id").alias(""), "url", "image_url",
-                     F.col("prix").cast("double").alias("prix"))
-     .coalesce(1).write.mode("overwrite")
-     .option("header", True).option("nullValue", "")
-     .csv(staging))
     spark = listings.sparkSession
+    # The header is written as the first row with a null id, so the unnamed
+    # column stays empty while empty texts in the data keep their quotes.
+    header = spark.createDataFrame([(None, "url", "image_url", "prix", 0)],
+                                   "id string, url string, image_url string, prix string, _o int")
+    body = listings.select(F.col("product_id").alias("id"), "url", "image_url",
+                           F.col("prix").cast("double").cast("string").alias("prix"),
+                           F.lit(1).alias("_o"))
+    (header.unionByName(body).coalesce(1).sortWithinPartitions("_o").drop("_o")
+     .write.mode("overwrite").option("header", False).option("nullValue", "")
+     .csv(staging))
     part = next(p for p in list_names(spark, staging) if p.startswith("part-"))
     target = f"{folder.rstrip('/')}/{name}"
     rename(spark, f"{staging}/{part}", target)
     return target
 
 
+# Marker that never occurs in a backup: with it as the null marker, an
+# unquoted empty field reads as null while a quoted "" reads as ''.
+_NO_TEXT = "\u0000"
+
+
+def _csv_reader(spark: SparkSession):
+    schema = "product_id string, url string, image_url string, prix double"
+    return (spark.read.schema(schema).option("header", True).option("multiLine", True)
+            .option("escape", '"').option("nullValue", _NO_TEXT))
+
+
 def read_listings_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a legacy CSV backup back: the unnamed first column is the id."""
-    schema = "product_id string, url string, image_url string, prix double"
-    return spark.read.schema(schema).option("header", True).option("multiLine", True) \
-        .option("escape", '"').csv(path)
+    return _csv_reader(spark).csv(path)
 
 
 def read_csv_history(spark: SparkSession, folder: str,
@@ -70,9 +84,7 @@ def read_csv_history(spark: SparkSession, folder: str,
     The version is the integer after the file name's last '_' (epoch
     seconds), read from each row's file metadata.
     """
-    schema = "product_id string, url string, image_url string, prix double"
-    rows = (spark.read.schema(schema).option("header", True).option("multiLine", True)
-            .option("escape", '"').csv(f"{folder.rstrip('/')}/{prefix}_*.csv"))
+    rows = _csv_reader(spark).csv(f"{folder.rstrip('/')}/{prefix}_*.csv")
     version = F.regexp_extract(F.col("_metadata.file_name"), r"_([0-9]+)\.csv$", 1).cast("long")
     return rows.select("*", version.alias("version"))
 
