@@ -57,6 +57,32 @@ def test_batches_and_restart_match_batch_job(spark, scratch):
     assert firsts["p1"].prix == 800.0 and firsts["p3"].image_url == ""
 
 
+def test_compaction_keeps_results(spark, scratch):
+    from vitrine.streaming.sink import compact
+
+    rows = _rows()
+    feed = f"{scratch}/feed"
+    table, ck = f"{scratch}/table", f"{scratch}/ck"
+    for i, chunk in enumerate([rows[:4], rows[4:]]):
+        spark.createDataFrame(chunk, SCHEMA).write.mode("overwrite").parquet(f"{feed}/part={i}")
+        stream = spark.readStream.schema(SCHEMA).option("maxFilesPerTrigger", 1).parquet(f"{feed}/part=*")
+        L.ingest_listing_history(stream, table, ck).awaitTermination()
+        if i == 0:
+            assert compact(spark, table, L.fold_listings) is not None
+    got = L.read_listing_snapshots(spark, table)
+    want = build_listings(spark.createDataFrame(rows, SCHEMA))
+    cols = ["crawl_ts", "product_id", "url", "image_url", "prix"]
+    assert canonical(got.select(cols).collect()) == canonical(want.select(cols).collect())
+    compact(spark, table, L.fold_listings)
+    again = L.read_listing_snapshots(spark, table)
+    assert canonical(again.select(cols).collect()) == canonical(want.select(cols).collect())
+    parts = L.crawl_count_parts(spark.createDataFrame(rows, SCHEMA))
+    folded = L.fold_crawl_count_parts(parts.unionByName(parts.limit(3)))
+    once = {r.crawl_ts: tuple(r) for r in L.merge_crawl_counts(parts).collect()}
+    assert {r.crawl_ts: r.n_products for r in L.merge_crawl_counts(folded).collect()} == \
+        {k: v[1] for k, v in once.items()}
+
+
 def test_crawl_counts_count_late_rows(spark):
     rows = _rows()
     parts = L.crawl_count_parts(spark.createDataFrame(rows, SCHEMA))

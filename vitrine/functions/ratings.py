@@ -32,4 +32,4 @@ def adjust_gpu(rating: Column | str, name: Column | str) -> Column:
     r = col_(rating).cast("double")
     r = F.when(n.contains("(SLI)"), r * 1.2).otherwise(r)
     r = F.when(n.rlike("1050|1060|1070|1080"), r * 0.9).otherwise(r)
-    return r.cast("long")
+    return r.try_cast("long")

@@ -85,7 +85,7 @@ def read_csv_history(spark: SparkSession, folder: str,
     seconds), read from each row's file metadata.
     """
     rows = _csv_reader(spark).csv(f"{folder.rstrip('/')}/{prefix}_*.csv")
-    version = F.regexp_extract(F.col("_metadata.file_name"), r"_([0-9]+)\.csv$", 1).cast("long")
+    version = F.regexp_extract(F.col("_metadata.file_name"), r"_([0-9]+)\.csv$", 1).try_cast("long")
     return rows.select("*", version.alias("version"))
 
 

@@ -42,6 +42,11 @@ def ingest_listing_history(stream: DataFrame, table: str, checkpoint: str,
     return write_batches(stream, table, checkpoint, reduce_listings, available_now)
 
 
+def fold_listings(stored: DataFrame) -> DataFrame:
+    """Merge stored partial rows into one per key, ordering fields kept."""
+    return latest_per_key(stored, KEY, LISTING_ORDER, PAYLOAD)
+
+
 def read_listing_snapshots(spark: SparkSession, table: str) -> DataFrame:
     """The merged snapshot table: one row per (crawl_ts, product_id)."""
     stored = read_batches(spark, table)
@@ -100,6 +105,19 @@ def crawl_count_parts(rows: DataFrame) -> DataFrame:
     return counts.unionByName(keys)
 
 
+def fold_crawl_count_parts(parts: DataFrame) -> DataFrame:
+    """Merge partial crawl counts into one counter row per crawl plus the
+    distinct on-time product keys, in the batch row shape."""
+    counts = (parts.where(F.col("product_id").isNull()).groupBy("crawl_ts")
+              .agg(F.sum("n_rows").cast("long").alias("n_rows"),
+                   F.sum("n_late_rows").cast("long").alias("n_late_rows"))
+              .withColumn("product_id", F.lit(None).cast("string")))
+    keys = (parts.where(F.col("product_id").isNotNull()).select("crawl_ts", "product_id").distinct()
+            .withColumn("n_rows", F.lit(None).cast("long"))
+            .withColumn("n_late_rows", F.lit(None).cast("long")))
+    return counts.unionByName(keys)
+
+
 def merge_crawl_counts(parts: DataFrame) -> DataFrame:
     return parts.groupBy("crawl_ts").agg(
         F.count_distinct("product_id").alias("n_products"),
@@ -114,6 +132,12 @@ def capture_failure_parts(captures: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n_total"), F.count(F.when(failed, F.lit(1))).alias("n_failed")))
 
 
+def fold_capture_failures(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("kind", "window_start").agg(
+        F.sum("n_total").cast("long").alias("n_total"),
+        F.sum("n_failed").cast("long").alias("n_failed"))
+
+
 def merge_capture_failures(parts: DataFrame) -> DataFrame:
     return parts.groupBy("kind", "window_start").agg(
         F.sum("n_total").cast("long").alias("n_total"),

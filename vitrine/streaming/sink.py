@@ -9,6 +9,11 @@ folder or skipped: no row is lost or written twice.
 Readers merge the batch folders with a mergeable aggregate (``max`` of a
 struct for upserts, ``sum`` for counts), which makes the stored table an
 upsert-by-key table merged on read.
+
+``compact`` folds everything stored so far into one base version,
+``<table>.compacted/through=<last batch id>``; readers then take the newest
+base plus only the batches after it, so reads stay proportional to the data,
+not to the number of micro-batches. Older folders are left in place.
 """
 
 from __future__ import annotations
@@ -16,8 +21,11 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from vitrine.sources.fs import list_names
+
 
 def batch_path(table: str, batch_id: int) -> str:
     return f"{table.rstrip('/')}/batch={batch_id}"
@@ -39,6 +47,32 @@ def write_batches(stream: DataFrame, table: str, checkpoint: str,
     return w.start()
 
 
+def compacted_path(table: str) -> str:
+    return f"{table.rstrip('/')}.compacted"
+
+
+def _ids(spark: SparkSession, path: str, key: str) -> list[int]:
+    return sorted(int(n.split("=", 1)[1]) for n in list_names(spark, path) if n.startswith(key + "="))
+
+
 def read_batches(spark: SparkSession, table: str) -> DataFrame:
-    """All stored batch rows (with their ``batch`` id column)."""
-    return spark.read.parquet(table)
+    """Stored rows still to merge: the newest compacted base, if any, plus
+    every batch written after it."""
+    done = _ids(spark, compacted_path(table), "through")
+    last = done[-1] if done else -1
+    newer = spark.read.parquet(table).where(F.col("batch") > last).drop("batch")
+    if not done:
+        return newer
+    return spark.read.parquet(f"{compacted_path(table)}/through={last}").unionByName(newer)
+
+
+def compact(spark: SparkSession, table: str, fold: Callable[[DataFrame], DataFrame]) -> int | None:
+    """Fold all stored rows into a new base version; returns the last batch id
+    it covers. ``fold`` must return rows of the batch schema (it is the
+    merge rule applied to partial rows)."""
+    ids = _ids(spark, table, "batch")
+    if not ids:
+        return None
+    fold(read_batches(spark, table)).write.mode("overwrite") \
+        .parquet(f"{compacted_path(table)}/through={ids[-1]}")
+    return ids[-1]
