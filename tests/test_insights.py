@@ -180,3 +180,23 @@ def test_score_profiles_matches_per_profile_scoring(spark):
         for g, w in zip(got, want):
             assert math.isclose(g.total, w.total, rel_tol=1e-9, abs_tol=1e-9)
             assert (g.score is None and w.score is None) or math.isclose(g.score, w.score, abs_tol=1e-9)
+
+
+def test_latest_profiles_normalises(spark):
+    import datetime as dt
+
+    from vitrine.operators import profiles
+
+    # Made-up profile versions for the test.
+    t0, t1 = dt.datetime(2025, 1, 1), dt.datetime(2025, 2, 1)
+    rows = [(1, t0, "prix", [1.0] * 20), (1, t1, " PRIX_MIN\t", [1.0] * 19),
+            (2, t0, None, None), (3, t0, "prix_public", [1.0] * 19 + [None])]
+    df = spark.createDataFrame(rows, "profile_id long, updated_at timestamp, price_basis string, "
+                                     "weights array<double>")
+    for c, t in (("min_cpu_benchmark", "long"), ("min_res_width", "int"), ("min_screen", "double"),
+                 ("max_screen", "double"), ("type_c_pattern", "string"), ("brand_only", "string"),
+                 ("brand_exclude", "string"), ("page_size", "int")):
+        df = df.withColumn(c, F.lit(None).cast(t))
+    got = {r.profile_id: (r.updated_at, r.price_basis, r.weights_ok)
+           for r in profiles.latest_profiles(df).collect()}
+    assert got == {1: (t1, "prix_min", False), 2: (t0, "prix_min", False), 3: (t0, "prix_public", False)}
