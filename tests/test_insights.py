@@ -114,12 +114,13 @@ def test_price_model_finds_the_bargain(spark):
 
 
 def test_profile_match_counts_brute_force(spark):
-    from vitrine.operators import profiles
+    from vitrine.operators import profile_scoring, profiles
 
     c = catalog(spark, data_dir(FOLDER))
     latest = profiles.latest_profiles(c.tables.profiles)
     products = c.available("prix_min")
-    got = {r.profile_id: r.n_match for r in profiles.profile_match_counts(latest, products).collect()}
+    got = {r.profile_id: r.n_match for r in
+           profile_scoring.profile_match_counts(latest, products, slice_rows=10).collect()}
     prods = products.select("cpu_benchmark", "res_width", "taille", "type_c", "marque").collect()
 
     def norm(b):

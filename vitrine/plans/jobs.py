@@ -387,7 +387,7 @@ def profile_match_counts(spark: SparkSession, root: str) -> DataFrame:
     """Per current profile, the available products passing its filters."""
     c = catalog(spark, root)
     latest = profiles.latest_profiles(c.tables.profiles)
-    return profiles.profile_match_counts(latest, c.available("prix_min"))
+    return profile_scoring.profile_match_counts(latest, c.available("prix_min"))
 
 
 def best_value_page(spark: SparkSession, root: str) -> DataFrame:
