@@ -62,22 +62,27 @@ def approx_top_labels(spark: SparkSession, root: str) -> DataFrame:
 
 
 def parse_price_cpu(spark: SparkSession, root: str) -> DataFrame:
+    """Typed public price, cores, frequencies, power, memory and horizontal resolution."""
     return cleaning.parse_price_cpu(catalog(spark, root).specs_wide)
 
 
 def parse_storage(spark: SparkSession, root: str) -> DataFrame:
+    """Hard disk size and speed, SSD size and hybrid-cache flag per product."""
     return cleaning.parse_storage(catalog(spark, root).specs_wide)
 
 
 def parse_screen(spark: SparkSession, root: str) -> DataFrame:
+    """Screen diagonal, panel size in mm, chassis dimensions and screen-to-body ratio."""
     return cleaning.parse_screen(catalog(spark, root).specs_wide)
 
 
 def parse_weight_usb_date(spark: SparkSession, root: str) -> DataFrame:
+    """Weight in kg, USB-C capability text and release date parts."""
     return cleaning.parse_weight_usb_date(catalog(spark, root).specs_wide)
 
 
 def display_names(spark: SparkSession, root: str) -> DataFrame:
+    """Short CPU and GPU display names per product."""
     return cleaning.display_names(catalog(spark, root).specs_wide)
 
 
@@ -90,50 +95,60 @@ def clean_catalog(spark: SparkSession, root: str) -> DataFrame:
 
 
 def distinct_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct CPU and GPU lookup names with product counts ('' for missing)."""
     return enrich.distinct_keys(catalog(spark, root).specs_wide)
 
 
 def build_cpu_dim(spark: SparkSession, root: str) -> DataFrame:
+    """One CPU rating per distinct raw CPU name of the catalog."""
     return catalog(spark, root).cpu_dim
 
 
 def build_gpu_dim(spark: SparkSession, root: str) -> DataFrame:
+    """One adjusted GPU rating per distinct raw GPU name of the catalog."""
     return catalog(spark, root).gpu_dim
 
 
 def extract_cpu_benchmark(spark: SparkSession, root: str) -> DataFrame:
+    """CPU rating read from every captured CPU lookup page."""
     return enrich.page_ratings(Tables(spark, root).rating_pages, "cpu") \
         .select("rating_id", "lookup_url", "rating")
 
 
 def extract_gpu_benchmark(spark: SparkSession, root: str) -> DataFrame:
+    """Raw GPU rating read from every captured GPU lookup page."""
     return enrich.page_ratings(Tables(spark, root).rating_pages, "gpu") \
         .select("rating_id", "lookup_url", "rating")
 
 
 def enrich_cpu(spark: SparkSession, root: str) -> DataFrame:
+    """Every current product with the CPU rating of its raw CPU name."""
     c = catalog(spark, root)
     return enrich.enrich_cpu(c.overlay, c.cpu_dim).select("product_id", "processeur", "cpu_benchmark")
 
 
 def enrich_gpu(spark: SparkSession, root: str) -> DataFrame:
+    """Every current product with the adjusted GPU rating of its raw GPU name."""
     c = catalog(spark, root)
     return enrich.enrich_gpu(c.overlay, c.gpu_dim) \
         .select("product_id", "puce_graphique_dediee", "gpu_benchmark")
 
 
 def single_core_benchmark(spark: SparkSession, root: str) -> DataFrame:
+    """CPU rating per core of every current product."""
     return catalog(spark, root).clean.select("product_id", "cpu_benchmark", "coeurs",
                                              "single_core_benchmark")
 
 
 def overlay_specs(spark: SparkSession, root: str) -> DataFrame:
+    """Current listings with minimum price and the wide spec columns."""
     c = catalog(spark, root)
     return c.overlay.select("product_id", "url", "image_url", "prix", "prix_min",
                             *specs.CATALOG_COLUMNS)
 
 
 def brand_price_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per raw brand: listed and available products and their price range."""
     return history.brand_price_summary(catalog(spark, root).overlay)
 
 
@@ -141,50 +156,61 @@ def brand_price_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def build_listings(spark: SparkSession, root: str) -> DataFrame:
+    """One listing row per crawl and product: canonical URL, image, parsed price."""
     return catalog(spark, root).listings.select("crawl_ts", "product_id", "url", "image_url", "prix")
 
 
 def filter_listing_blocks(spark: SparkSession, root: str) -> DataFrame:
+    """Listing rows of laptop blocks (an id, a non-tablet link), repeats kept."""
     return listings.filter_listing_blocks(Tables(spark, root).listing_rows) \
         .select("crawl_ts", "page_no", "pos", "product_id", "href", "loaded_at")
 
 
 def extract_price(spark: SparkSession, root: str) -> DataFrame:
+    """Every distinct raw price text with its parsed price."""
     return listings.extract_price(Tables(spark, root).listing_rows)
 
 
 def min_price(spark: SparkSession, root: str) -> DataFrame:
+    """Current products with their price and minimum over earlier crawls."""
     return catalog(spark, root).min_price()
 
 
 def min_price_with_current(spark: SparkSession, root: str) -> DataFrame:
+    """Current products with their minimum price over all crawls."""
     return catalog(spark, root).min_price(include_current=True)
 
 
 def join_history(spark: SparkSession, root: str) -> DataFrame:
+    """Current products with their price in every earlier crawl listing them."""
     c = catalog(spark, root)
     return history.join_history(c.listings, latest=c.latest)
 
 
 def snapshot_versions(spark: SparkSession, root: str) -> DataFrame:
+    """Every stored crawl with its epoch-seconds version and sizes."""
     c = catalog(spark, root)
     return history.snapshot_versions(c.tables.listing_rows, c.listings)
 
 
 def price_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Every price change between consecutive priced crawls of a product."""
     return history.price_changes(catalog(spark, root).listings)
 
 
 def delisted_products(spark: SparkSession, root: str) -> DataFrame:
+    """Products of the previous crawl missing from the latest one."""
     c = catalog(spark, root)
     return history.delisted_products(c.listings, crawls=c.laptop_blocks)
 
 
 def product_lifespans(spark: SparkSession, root: str) -> DataFrame:
+    """First and last crawl and crawl counts of every product."""
     return history.product_lifespans(catalog(spark, root).listings)
 
 
 def crawl_price_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Per crawl: products, available products and price summary."""
     return history.crawl_price_stats(catalog(spark, root).listings)
 
 
@@ -207,42 +233,52 @@ def approx_price_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def resolve_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Each captured URL with its latest usable page body, or ok=false."""
     return pages.resolve_pages(Tables(spark, root).page_captures)
 
 
 def page_frontier(spark: SparkSession, root: str) -> DataFrame:
+    """Listing page URLs to fetch per section root."""
     return pages.page_frontier(Tables(spark, root).page_captures)
 
 
 def extract_max_page(spark: SparkSession, root: str) -> DataFrame:
+    """Last listing page number of every usable listing capture."""
     return pages.extract_max_page(Tables(spark, root).page_captures)
 
 
 def extract_listings(spark: SparkSession, root: str) -> DataFrame:
+    """Every laptop block of every usable listing capture."""
     return pages.extract_listings(Tables(spark, root).page_captures)
 
 
 def extract_specs(spark: SparkSession, root: str) -> DataFrame:
+    """Cleaned spec label-value pairs of every usable product capture."""
     return pages.extract_specs(Tables(spark, root).page_captures)
 
 
 def extract_offer(spark: SparkSession, root: str) -> DataFrame:
+    """Seller and absolute offer link of each product capture's first offer."""
     return pages.extract_offer(Tables(spark, root).page_captures)
 
 
 def build_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """Per product URL, the sorted spec pairs of its latest usable capture."""
     return pages.build_catalog(Tables(spark, root).page_captures)
 
 
 def retry_frontier(spark: SparkSession, root: str) -> DataFrame:
+    """Product URLs never captured with specs, with attempts and give-up flag."""
     return pages.retry_frontier(Tables(spark, root).page_captures)
 
 
 def seller_offer_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Offers, pages and linked offers per seller."""
     return pages.seller_offer_counts(Tables(spark, root).page_captures)
 
 
 def capture_health(spark: SparkSession, root: str) -> DataFrame:
+    """Daily fetch counts, failures, URLs and retried URLs per page kind."""
     return pages.capture_health(Tables(spark, root).page_captures)
 
 
@@ -257,11 +293,13 @@ def _four_rule_scored(c: Catalog) -> DataFrame:
 
 
 def zscore(spark: SparkSession, root: str) -> DataFrame:
+    """Standard score of each available product's historical minimum price."""
     rows = catalog(spark, root).min_price().where(F.col("prix").isNotNull())
     return rows.select("product_id", "prix_min", scoring.zscore(rows, "prix_min").alias("z"))
 
 
 def ease_values(spark: SparkSession, root: str) -> DataFrame:
+    """The three easing variants of the price z-scores."""
     z = zscore(spark, root)
     return z.select("product_id", "z",
                     ease("z", "sqrt").alias("ease_sqrt"),
@@ -270,16 +308,19 @@ def ease_values(spark: SparkSession, root: str) -> DataFrame:
 
 
 def apply_rules(spark: SparkSession, root: str) -> DataFrame:
+    """Contributions of the four-rule profile (price, GPU, screen, brand)."""
     rows = catalog(spark, root).available("prix_min")
     scored = scoring.apply_rules(rows, scoring.four_rule_profile("prix_min"), prefix="c_")
     return scored.select("product_id", *[F.col("c_" + n).alias(n) for n in FOUR_RULES])
 
 
 def total_score(spark: SparkSession, root: str) -> DataFrame:
+    """Sum of the four-rule contributions, missing ones as 0."""
     return _four_rule_scored(catalog(spark, root)).select("product_id", "total")
 
 
 def minmax_score(spark: SparkSession, root: str) -> DataFrame:
+    """Four-rule totals rescaled to 0..1 over available products."""
     return _four_rule_scored(catalog(spark, root)).select("product_id", "total", "score")
 
 
@@ -293,28 +334,34 @@ def score_default(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rank_products(spark: SparkSession, root: str) -> DataFrame:
+    """Rank of every four-rule-scored product, nulls last, ties by id."""
     return ranking.rank_products(_four_rule_scored(catalog(spark, root)))
 
 
 def rank_page(spark: SparkSession, root: str) -> DataFrame:
+    """First page (five rows) of the four-rule ranking."""
     return ranking.rank_page(_four_rule_scored(catalog(spark, root)), start=0, n=5)
 
 
 def explain_score(spark: SparkSession, root: str) -> DataFrame:
+    """Non-zero four-rule contributions per product, ordered by sign."""
     rows = catalog(spark, root).available("prix_min")
     scored = scoring.apply_rules(rows, scoring.four_rule_profile("prix_min"), prefix="c_")
     return ranking.explain_score(scored, FOUR_RULES)
 
 
 def explain_text(spark: SparkSession, root: str) -> DataFrame:
+    """Total, positive and negative explanation lines per product."""
     return ranking.explain_text(_four_rule_scored(catalog(spark, root)), FOUR_RULES)
 
 
 def filter_available(spark: SparkSession, root: str) -> DataFrame:
+    """Current products that have a current price."""
     return filters.filter_available(catalog(spark, root).min_price(), "prix_min")
 
 
 def filter_threshold(spark: SparkSession, root: str) -> DataFrame:
+    """Scored products with CPU rating above 3000 and width at least 1920."""
     s = _four_rule_scored(catalog(spark, root))
     s = filters.filter_threshold(filters.filter_threshold(s, "cpu_benchmark", ">", 3000),
                                  "res_width", ">=", 1920)
@@ -322,26 +369,31 @@ def filter_threshold(spark: SparkSession, root: str) -> DataFrame:
 
 
 def filter_range(spark: SparkSession, root: str) -> DataFrame:
+    """Scored products with a 13.3 to 15.6 inch screen."""
     s = filters.filter_range(_four_rule_scored(catalog(spark, root)), "taille", 13.3, 15.6)
     return s.select("product_id", "score", "taille")
 
 
 def filter_contains(spark: SparkSession, root: str) -> DataFrame:
+    """Scored products whose USB-C text mentions Thunderbolt."""
     s = filters.filter_contains(_four_rule_scored(catalog(spark, root)), "type_c", "Thunderbolt")
     return s.select("product_id", "score", "type_c")
 
 
 def filter_equals(spark: SparkSession, root: str) -> DataFrame:
+    """Scored products not made by MSI (missing brands kept)."""
     s = filters.filter_equals(_four_rule_scored(catalog(spark, root)), "marque", "MSI", negate=True)
     return s.select("product_id", "score", "marque")
 
 
 def price_histogram(spark: SparkSession, root: str) -> DataFrame:
+    """Available products per 100-euro price bin, with the total."""
     available = filters.filter_available(catalog(spark, root).min_price(), "prix_min")
     return reports.price_histogram(available)
 
 
 def report_columns(spark: SparkSession, root: str) -> DataFrame:
+    """Summary grid of the four-rule-scored products."""
     return reports.report_columns(_four_rule_scored(catalog(spark, root)))
 
 
@@ -366,12 +418,14 @@ def product_cards(spark: SparkSession, root: str) -> DataFrame:
 
 
 def latest_profiles(spark: SparkSession, root: str) -> DataFrame:
+    """Current version of every profile, basis normalised, weights checked."""
     return profiles.latest_profiles(Tables(spark, root).profiles).select(
         "profile_id", "updated_at", "price_basis", "weights_ok", "min_cpu_benchmark",
         "min_res_width", "min_screen", "max_screen", "page_size")
 
 
 def product_identity_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of product ids sharing a link or an image."""
     return identity.product_identity_groups(catalog(spark, root).listings)
 
 
