@@ -62,8 +62,15 @@ class Catalog:
 
     @cached_property
     def page_ratings(self) -> DataFrame:
-        """Both ratings of every captured lookup page (one Python pass)."""
-        return enrich.all_page_ratings(self.tables.rating_pages)
+        """Both ratings of every captured lookup page, parsed once and stored.
+
+        CPU and GPU dimensions each prune a different rating column, so
+        their plans would not share one extraction; checkpointing the parsed
+        lookups (one row per lookup page, a small dimension) runs the Python
+        pass exactly once.
+        """
+        checkpoint_dir(self.tables.spark)
+        return enrich.all_page_ratings(self.tables.rating_pages).checkpoint(eager=True)
 
     @cached_property
     def cpu_dim(self) -> DataFrame:
