@@ -28,9 +28,16 @@ def test_scan_is_pruned_and_filtered(spark):
 
 def test_cleaning_and_scoring_stay_in_the_jvm(spark):
     c = catalog(spark, data_dir("sf0.001"))
-    clean = plan(c.clean)
-    # Page parsing runs once, into the stored rating lookups; the rest is JVM.
-    assert "Python" not in clean and "MapInPandas" not in clean, clean
+    # Planned without adaptive execution, Spark's exchange reuse shows that
+    # both rating dimensions share one page-parsing subtree (the same
+    # canonical plan is what adaptive execution reuses at run time).
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        clean = plan(c.clean)
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert "BatchEvalPython" not in clean and "ArrowEvalPython" not in clean
+    assert clean.count("MapInPandas") == 1 and "ReusedExchange" in clean, clean
     scored = plan(c.scored())
     assert "Python" not in scored and "MapInPandas" not in scored, scored
 

@@ -10,7 +10,7 @@ and falls back to a shuffle join beyond it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.functions.ratings import adjust_gpu, gpu_lookup_name, lookup_url
@@ -69,25 +69,41 @@ def latest_ratings(ratings: DataFrame) -> DataFrame:
     return latest_per_key(ratings, ["lookup_url"], ["fetched_at", "rating_id"], ["rating"])
 
 
+def latest_lookups(read: DataFrame) -> DataFrame:
+    """Per lookup URL, its latest fetch with kind and both candidate ratings.
+
+    Kind and ratings travel inside the aggregate, so the CPU and GPU
+    dimensions both read this exact subtree and Spark runs it, and the page
+    parsing under it, once.
+    """
+    return latest_per_key(read, ["lookup_url"], ["fetched_at", "rating_id"],
+                          ["kind", "first_rating", "last_rating"])
+
+
+def _dimension(names: DataFrame, key: str, url: Column, lookups: DataFrame, kind: str) -> DataFrame:
+    rating = "first_rating" if kind == "cpu" else "last_rating"
+    found = lookups.select("lookup_url", F.when(F.col("kind") == kind, F.col(rating)).alias("rating"))
+    return names.withColumn("lookup_url", url).join(found, "lookup_url", "left") \
+        .withColumn("rating", F.coalesce("rating", F.lit(0)))
+
+
 def build_cpu_dim(catalog: DataFrame, rating_pages: DataFrame,
                   read: DataFrame | None = None) -> DataFrame:
     """One CPU rating per distinct raw name; missing or failed lookups rate 0."""
     names = catalog.select(F.coalesce(CPU_KEY, F.lit("")).alias(CPU_KEY)).distinct()
-    rated = latest_ratings(page_ratings(rating_pages, "cpu", read))
-    return (names.withColumn("lookup_url", lookup_url(CPU_KEY, CPU_LOOKUP))
-            .join(rated, "lookup_url", "left")
-            .select(CPU_KEY, F.coalesce("rating", F.lit(0)).cast("long").alias("cpu_benchmark")))
+    lookups = latest_lookups(all_page_ratings(rating_pages) if read is None else read)
+    return _dimension(names, CPU_KEY, lookup_url(CPU_KEY, CPU_LOOKUP), lookups, "cpu") \
+        .select(CPU_KEY, F.col("rating").cast("long").alias("cpu_benchmark"))
 
 
 def build_gpu_dim(catalog: DataFrame, rating_pages: DataFrame,
                   read: DataFrame | None = None) -> DataFrame:
     """One adjusted GPU rating per distinct raw name; the key stays raw."""
     names = catalog.select(F.coalesce(GPU_KEY, F.lit("")).alias(GPU_KEY)).distinct()
-    rated = latest_ratings(page_ratings(rating_pages, "gpu", read))
-    return (names.withColumn("lookup_url", lookup_url(gpu_lookup_name(GPU_KEY), GPU_LOOKUP))
-            .join(rated, "lookup_url", "left")
-            .select(GPU_KEY,
-                    adjust_gpu(F.coalesce("rating", F.lit(0)), GPU_KEY).alias("gpu_benchmark")))
+    lookups = latest_lookups(all_page_ratings(rating_pages) if read is None else read)
+    url = lookup_url(gpu_lookup_name(GPU_KEY), GPU_LOOKUP)
+    return _dimension(names, GPU_KEY, url, lookups, "gpu") \
+        .select(GPU_KEY, adjust_gpu("rating", GPU_KEY).alias("gpu_benchmark"))
 
 
 def attach_rating(catalog: DataFrame, dim: DataFrame, key: str, rating: str) -> DataFrame:

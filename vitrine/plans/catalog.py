@@ -62,15 +62,13 @@ class Catalog:
 
     @cached_property
     def page_ratings(self) -> DataFrame:
-        """Both ratings of every captured lookup page, parsed once and stored.
+        """Both ratings of every captured lookup page (one parse per page).
 
-        CPU and GPU dimensions each prune a different rating column, so
-        their plans would not share one extraction; checkpointing the parsed
-        lookups (one row per lookup page, a small dimension) runs the Python
-        pass exactly once.
+        Both dimensions aggregate this same frame per lookup URL before
+        using it, so their plans share one subtree and Spark reuses its
+        shuffle stage instead of parsing the pages twice.
         """
-        checkpoint_dir(self.tables.spark)
-        return enrich.all_page_ratings(self.tables.rating_pages).checkpoint(eager=True)
+        return enrich.all_page_ratings(self.tables.rating_pages)
 
     @cached_property
     def cpu_dim(self) -> DataFrame:
