@@ -64,11 +64,6 @@ def page_ratings(rating_pages: DataFrame, kind: str, read: DataFrame | None = No
             .select("rating_id", "lookup_url", "fetched_at", F.col(rating).alias("rating")))
 
 
-def latest_ratings(ratings: DataFrame) -> DataFrame:
-    """One rating per lookup URL: its latest fetch, ties to the greater id."""
-    return latest_per_key(ratings, ["lookup_url"], ["fetched_at", "rating_id"], ["rating"])
-
-
 def latest_lookups(read: DataFrame) -> DataFrame:
     """Per lookup URL, its latest fetch with kind and both candidate ratings.
 
@@ -80,7 +75,7 @@ def latest_lookups(read: DataFrame) -> DataFrame:
                           ["kind", "first_rating", "last_rating"])
 
 
-def _dimension(names: DataFrame, key: str, url: Column, lookups: DataFrame, kind: str) -> DataFrame:
+def _dimension(names: DataFrame, url: Column, lookups: DataFrame, kind: str) -> DataFrame:
     rating = "first_rating" if kind == "cpu" else "last_rating"
     found = lookups.select("lookup_url", F.when(F.col("kind") == kind, F.col(rating)).alias("rating"))
     return names.withColumn("lookup_url", url).join(found, "lookup_url", "left") \
@@ -92,7 +87,7 @@ def build_cpu_dim(catalog: DataFrame, rating_pages: DataFrame,
     """One CPU rating per distinct raw name; missing or failed lookups rate 0."""
     names = catalog.select(F.coalesce(CPU_KEY, F.lit("")).alias(CPU_KEY)).distinct()
     lookups = latest_lookups(all_page_ratings(rating_pages) if read is None else read)
-    return _dimension(names, CPU_KEY, lookup_url(CPU_KEY, CPU_LOOKUP), lookups, "cpu") \
+    return _dimension(names, lookup_url(CPU_KEY, CPU_LOOKUP), lookups, "cpu") \
         .select(CPU_KEY, F.col("rating").cast("long").alias("cpu_benchmark"))
 
 
@@ -102,7 +97,7 @@ def build_gpu_dim(catalog: DataFrame, rating_pages: DataFrame,
     names = catalog.select(F.coalesce(GPU_KEY, F.lit("")).alias(GPU_KEY)).distinct()
     lookups = latest_lookups(all_page_ratings(rating_pages) if read is None else read)
     url = lookup_url(gpu_lookup_name(GPU_KEY), GPU_LOOKUP)
-    return _dimension(names, GPU_KEY, url, lookups, "gpu") \
+    return _dimension(names, url, lookups, "gpu") \
         .select(GPU_KEY, adjust_gpu("rating", GPU_KEY).alias("gpu_benchmark"))
 
 
