@@ -13,7 +13,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.llm import bpe, chat, decontamination, line_dedup, near_duplicates, nearest, quality, toxicity
+from vitrine.llm import bpe, chat, decontamination, line_dedup, near_duplicates, nearest, passages, quality, toxicity
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -94,3 +94,8 @@ def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     groups = near_duplicates.near_duplicates(table(spark, root, "documents"), words=3, percent=85)
     return groups.select(F.col("id").alias("doc_id"), "n_shingles", F.col("component").alias("component_id"),
                          (F.col("id") == F.col("component")).alias("kept"))
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Passages of fifty words and more that documents share."""
+    return passages.shared_passages(table(spark, root, "documents"))

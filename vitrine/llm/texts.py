@@ -94,5 +94,6 @@ def shingle_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
     size = min(size, n)
     out = np.zeros(n - size + 1, np.uint64)
     for i in range(size):
-        out = mix(out * _MIX + hashes[i:n - size + 1 + i])
+        out *= _MIX
+        out += hashes[i:n - size + 1 + i]
     return mix(out + np.uint64(size))
