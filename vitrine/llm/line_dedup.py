@@ -53,7 +53,7 @@ def drop_shared_lines(docs: DataFrame, min_docs: int = 10, min_chars: int = 1,
              .join(shared, "h").groupBy("_k1", "_k2")
              .agg(F.sort_array(F.collect_list("pos")).alias("_drop")))
 
-    lined = (docs.select("*", *keys).join(drops, ["_k1", "_k2"], "left")
+    lined = (docs.select("*", *keys).join(drops.hint("merge"), ["_k1", "_k2"], "left")
              .withColumn("_lines", F.split(F.coalesce(body, F.lit("")), "\n")))
     # What lies between two dropped positions stays.
     cuts = F.concat(F.array(F.lit(-1)), F.col("_drop"), F.array(F.size("_lines")))

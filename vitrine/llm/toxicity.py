@@ -152,7 +152,7 @@ def fit(docs: DataFrame, labels: DataFrame, label: str = "toxic", doc_id: str =
         keep = keep | ((F.col("y") == y) & drawn)
     path = work_path(spark, "toxicity-training")
     (docs.select(F.col(f"`{doc_id}`").alias("id"), F.col(f"`{text}`").alias("body"))
-     .join(named.where(keep), "id").select("body", "y").write.parquet(path))
+     .join(F.broadcast(named.where(keep)), "id").select("body", "y").write.parquet(path))
     rows = spark.read.parquet(path)
     n_toxic, n = rows.agg(F.count_if(F.col("y") == 1), F.count("y")).first()
     if not n_toxic or n_toxic == n:
