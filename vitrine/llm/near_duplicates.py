@@ -174,7 +174,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, doc_id:
     meetings = spark.read.parquet(path)
     path = work_path(spark, "shingle-sets")
     fields = T.StructType([T.StructField("shingles", T.BinaryType())])
-    extend(docs.join(meetings.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"]), "body", fields,
+    extend(docs.join(meetings.select("id").distinct().hint("merge"), "id", "left_semi").dropDuplicates(["id"]), "body", fields,
            lambda: lambda texts: [[shingle_set(t, words).tobytes() for t in texts]]) \
         .drop("body").write.parquet(path)
     sets = spark.read.parquet(path)
