@@ -13,7 +13,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.llm import bpe, chat, decontamination, line_dedup, near_duplicates, nearest, passages, quality, toxicity
+from vitrine.llm import bpe, chat, decontamination, line_dedup, lm_scoring, near_duplicates, nearest, passages, quality, toxicity
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -99,3 +99,11 @@ def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """Passages of fifty words and more that documents share."""
     return passages.shared_passages(table(spark, root, "documents"))
+
+
+def text_likelihoods(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's likelihood by the attention model and by word counts; one fold in five is held out."""
+    held_out = fold(5) == 1
+    scored = lm_scoring.score_texts(table(spark, root, "documents"), ~held_out, word_tokenizer())
+    return scored.withColumnRenamed("id", "doc_id").select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
