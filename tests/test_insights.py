@@ -120,7 +120,7 @@ def test_profile_match_counts_brute_force(spark):
     latest = profiles.latest_profiles(c.tables.profiles)
     products = c.available("prix_min")
     got = {r.profile_id: r.n_match for r in
-           profile_scoring.profile_match_counts(latest, products, slice_rows=10).collect()}
+           profile_scoring.profile_match_counts(latest, products, block_rows=10).collect()}
     prods = products.select("cpu_benchmark", "res_width", "taille", "type_c", "marque").collect()
 
     def norm(b):
@@ -150,7 +150,7 @@ def test_score_profiles_matches_per_profile_scoring(spark):
     c = catalog(spark, data_dir(FOLDER))
     latest = profiles.latest_profiles(c.tables.profiles)
     pages = {}
-    for r in profile_scoring.score_profiles(latest, c.clean_stored, slice_rows=20).collect():
+    for r in profile_scoring.score_profiles(latest, c.clean_stored, block_rows=20).collect():
         pages.setdefault(r.profile_id, []).append(r)
     chosen = latest.orderBy("profile_id").limit(12).collect()
     for p in chosen:

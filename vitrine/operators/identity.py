@@ -1,15 +1,9 @@
 """Groups of product ids that denote one product.
 
 Ids are linked when they share a canonical link or a non-empty image link
-in any crawl; groups are the connected components of those links. They are
-found by min-label propagation on the bipartite (id, link) graph: each round
-gives every link the smallest label of its ids and every id the smallest
-label of its links, two hops per round, until nothing changes.
-
-Each round is two map-side-combined ``min`` aggregates; a link shared by a
-huge number of ids is folded before its shuffle. The label table is
-checkpointed every round, so lineage stays one round deep and a lost
-executor only recomputes the current round.
+in any crawl; groups are the connected components of those links. Products and
+links are both nodes, so a link that very many products share adds one row per
+product, not one per pair.
 """
 
 from __future__ import annotations
@@ -17,35 +11,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.session import checkpoint_dir
+from vitrine.operators.components import connected_components
+
+# Sorts links behind all product ids, so that a group is named by a product.
+_LAST = "\U0010ffff"
 
 
 def identity_links(listings: DataFrame) -> DataFrame:
     """Distinct (product_id, link) pairs: canonical URLs and image links."""
     urls = listings.where(F.col("url").isNotNull()) \
-        .select("product_id", F.concat(F.lit("u:"), "url").alias("link"))
+        .select("product_id", F.concat(F.lit(_LAST + "u:"), "url").alias("link"))
     images = listings.where(F.col("image_url").isNotNull() & (F.col("image_url") != "")) \
-        .select("product_id", F.concat(F.lit("i:"), "image_url").alias("link"))
+        .select("product_id", F.concat(F.lit(_LAST + "i:"), "image_url").alias("link"))
     return urls.unionByName(images).distinct()
 
 
-def connected_ids(ids: DataFrame, links: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_ids(ids: DataFrame, links: DataFrame) -> DataFrame:
     """(product_id, label) with label the smallest id of its component."""
-    checkpoint_dir(ids.sparkSession)
-    links = links.checkpoint(eager=True)
-    labels = ids.select("product_id", F.col("product_id").alias("label")).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        link_label = links.join(labels, "product_id").groupBy("link").agg(F.min("label").alias("ll"))
-        reach = links.join(link_label, "link").groupBy("product_id").agg(F.min("ll").alias("nl"))
-        nxt = (labels.join(reach, "product_id", "left")
-               .select("product_id", F.least("label", F.coalesce("nl", "label")).alias("label"))
-               .checkpoint(eager=True))
-        changed = nxt.join(labels.withColumnRenamed("label", "old"), "product_id") \
-            .where(F.col("label") != F.col("old")).limit(1).count()
-        labels = nxt
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"components did not settle in {max_rounds} rounds")
+    groups = connected_components(links.select(F.col("product_id").alias("a"), F.col("link").alias("b")))
+    return (ids.join(groups.withColumnRenamed("id", "product_id"), "product_id", "left")
+            .select("product_id", F.coalesce("component", "product_id").alias("label")))
 
 
 def product_identity_groups(listings: DataFrame) -> DataFrame:

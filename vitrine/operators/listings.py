@@ -25,6 +25,11 @@ def is_laptop_block(product_id: Column | str = "product_id", href: Column | str
     return pid.isNotNull() & h.isNotNull() & ~h.contains(TABLET_TOKEN)
 
 
+def is_listed(product_id: str = "product_id", href: str = "href") -> Column:
+    """As ``is_laptop_block``, but a block without a link still lists its product."""
+    return F.col(product_id).isNotNull() & ~F.coalesce(F.col(href), F.lit("")).contains(TABLET_TOKEN)
+
+
 def filter_listing_blocks(rows: DataFrame) -> DataFrame:
     """Keep blocks with an id whose raw link lacks 'tablette'; repeats stay."""
     return rows.where(is_laptop_block())
@@ -52,7 +57,7 @@ def latest_per_key(df: DataFrame, keys: list[str], order: list[Column | str],
 
 def listing_candidates(rows: DataFrame, root: str = SITE_PRODUCT_ROOT) -> DataFrame:
     """Laptop blocks with canonical URL and parsed price, before deduplication."""
-    return (rows.where(is_laptop_block())
+    return (rows.where(is_listed())
             .select("crawl_ts", "product_id", "page_no", "pos", "loaded_at", "image_url",
                     canonical_url("href", root).alias("url"),
                     parse_price("price_text").alias("prix")))

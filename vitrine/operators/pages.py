@@ -29,9 +29,13 @@ def of_kind(captures: DataFrame, kind: str) -> DataFrame:
 
 
 def latest_usable(captures: DataFrame) -> DataFrame:
-    """Per URL, its latest usable capture (ties: greater capture_id)."""
-    return latest_per_key(usable(captures), ["url"], ["fetched_at", "capture_id"],
-                          ["capture_id", "fetched_at", "html"])
+    """Per URL, its latest usable capture (ties: greater capture_id).
+
+    The latest is found without page bodies; only its own body is fetched.
+    """
+    bodies = usable(captures).select("url", "capture_id", "fetched_at", "html")
+    latest = latest_per_key(bodies, ["url"], ["fetched_at", "capture_id"], ["capture_id"])
+    return bodies.join(latest, ["url", "capture_id"], "left_semi")
 
 
 def resolve_pages(captures: DataFrame, requests: DataFrame | None = None) -> DataFrame:

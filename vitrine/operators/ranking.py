@@ -4,7 +4,8 @@
 task: rows are range-partitioned on the sort key and sorted inside each
 partition, ``monotonically_increasing_id`` then encodes (partition, position),
 and a per-partition count (one row per partition, broadcast) turns positions
-into global ranks. The sort key must be unique (ties broken by id).
+into global ranks. The placed rows are stored first, so that counts and ranks
+speak of the same partitions. The sort key must be unique (ties broken by id).
 
 A result page is a top-k: ``orderBy().offset(start).limit(n)`` plans as
 ``TakeOrderedAndProject``, and rows are numbered only after the limit.
@@ -18,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrine.operators.scoring import contributions_array
+from vitrine.session import work_path
 
 _LOCAL_BITS = 33
 
@@ -38,6 +40,9 @@ def global_rank(df: DataFrame, order: Sequence[Column], out: str = "rank",
         "*",
         F.shiftrightunsigned("_mid", _LOCAL_BITS).alias("_part"),
         F.col("_mid").bitwiseAND((1 << _LOCAL_BITS) - 1).alias("_local"))
+    path = work_path(spark, "placed")
+    placed.write.parquet(path)
+    placed = spark.read.parquet(path)
     sizes = placed.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))

@@ -92,10 +92,10 @@ def build_catalog_from_specs(specs: DataFrame,
     gathering its (name, value) pairs into a map is bounded by the page
     schema, not by the number of captures.
     """
-    per_name = _latest_per_name(specs).where(F.col("name").isin(*names, _ANY_ROW))
-    wide = per_name.groupBy("product_id").agg(
-        F.max("captured_at").alias("_latest"),
-        F.collect_list(F.struct("name", "captured_at", "value")).alias("_kv"))
+    # Every name counts for the latest capture, also those that get no column.
+    chosen = F.when(F.col("name").isin(*names), F.struct("name", "captured_at", "value"))
+    wide = _latest_per_name(specs).groupBy("product_id").agg(
+        F.max("captured_at").alias("_latest"), F.collect_list(chosen).alias("_kv"))
     current = F.filter("_kv", lambda x: x["captured_at"] == F.col("_latest"))
     pairs = F.map_from_entries(F.transform(current, lambda x: F.struct(x["name"], x["value"])))
     return wide.select("product_id", pairs.alias("_m")).select(

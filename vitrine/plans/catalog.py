@@ -35,7 +35,7 @@ class Catalog:
 
     @cached_property
     def laptop_blocks(self) -> DataFrame:
-        return self.tables.listing_rows.where(listings.is_laptop_block())
+        return self.tables.listing_rows.where(listings.is_listed())
 
     @cached_property
     def listings(self) -> DataFrame:

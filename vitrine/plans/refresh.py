@@ -1,7 +1,8 @@
 """Batch refresh jobs and stored-table jobs.
 
-Each writes into a new folder under the session's checkpoint folder, so
-repeated runs never touch each other's output, and returns what it stored.
+Each returns what it stored. ``store`` names the folder that lasts between runs:
+a run finds there what earlier ones left. Without it, a job writes into a new
+folder under the session's checkpoint folder.
 """
 
 from __future__ import annotations
@@ -44,34 +45,35 @@ def refresh_listings_into(captures: DataFrame, store: str) -> DataFrame:
     spark = captures.sparkSession
     snap = daily_listings(captures)
     snapshots.write_snapshot(snap, store)
-    day = snap.select(F.max("snapshot_ts")).first()[0]
+    fetched = pages.usable(pages.of_kind(captures, "listing")).select(F.max("fetched_at").alias("at"))
+    day = fetched.select(utc_day_start("at")).first()[0]
     return (snapshots.read_version(spark, store, day)
             .select("snapshot_ts", "product_id", "url", "image_url", "prix"))
 
 
-def refresh_listings(spark: SparkSession, root: str) -> DataFrame:
+def refresh_listings(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Daily job: today's listings snapshot, stored as a new version."""
-    return refresh_listings_into(Tables(spark, root).page_captures, work_path(spark, "snapshots"))
+    return refresh_listings_into(Tables(spark, root).page_captures, store or work_path(spark, "snapshots"))
 
 
-def refresh_catalog(spark: SparkSession, root: str) -> DataFrame:
+def refresh_catalog(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Weekly job: current listings with minimum price and wide specs, after
     storing the images still missing from the asset store."""
     c = catalog(spark, root)
-    base = work_path(spark, "assets")
+    base = store or work_path(spark, "assets")
     added = assets.sync_assets(c.current, c.tables.image_fetches, c.tables.asset_store,
-                               f"{base}/added", f"{base}/staging")
+                               f"{base}/added", work_path(spark, "staged-assets"))
     stored = added.select("product_id", F.lit(True).alias("image_stored_now"))
     return c.overlay.join(stored, "product_id", "left") \
         .withColumn("image_stored_now", F.coalesce("image_stored_now", F.lit(False)))
 
 
-def sync_assets(spark: SparkSession, root: str) -> DataFrame:
+def sync_assets(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Images appended for current products without a stored file."""
     c = catalog(spark, root)
-    base = work_path(spark, "assets")
+    base = store or work_path(spark, "assets")
     return assets.sync_assets(c.current, c.tables.image_fetches, c.tables.asset_store,
-                              f"{base}/added", f"{base}/staging") \
+                              f"{base}/added", work_path(spark, "staged-assets")) \
         .select("filename", "product_id", "stored_at", "n_bytes", "content")
 
 
@@ -89,10 +91,10 @@ def export_snapshot_csv(spark: SparkSession, root: str) -> DataFrame:
     return snapshots.read_listings_csv(spark, path)
 
 
-def cached_table(spark: SparkSession, root: str) -> DataFrame:
+def cached_table(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Current listings with minimum price through the table cache: the first
     call computes and stores a version, the second returns the stored one."""
-    store = work_path(spark, "cache")
+    store = store or work_path(spark, "cache")
     c = catalog(spark, root)
     snapshots.cached_table(spark, store, "current_listings", lambda: c.current)
     return snapshots.cached_table(spark, store, "current_listings", lambda: c.current)

@@ -100,6 +100,16 @@ class _TreeBuilder(HTMLParser):
     def handle_data(self, data):
         self.stack[-1].children.append(data)
 
+    def parse_marked_section(self, i, report=1):
+        """Sections of an unknown kind, such as ``<![x[``, are text."""
+        try:
+            return super().parse_marked_section(i, report)
+        except AssertionError:
+            end = self.rawdata.find(">", i) + 1
+            if end:
+                self.handle_data(self.rawdata[i:end])
+            return end or -1
+
 
 def parse(html: str) -> Node:
     b = _TreeBuilder()
@@ -108,10 +118,25 @@ def parse(html: str) -> Node:
     return b.root
 
 
-_INTEGER = re.compile(r"[+-]?[0-9]+")
+_INTEGER = re.compile(r"([+-]?)0*([0-9]{1,19})")
 _LONG_MAX = 2**63 - 1
 
 
+def integer(text: str, largest: int = _LONG_MAX) -> int | None:
+    """The whole number a text holds, or None if it holds none or one too large."""
+    m = _INTEGER.fullmatch(text)
+    n = int(m[1] + m[2]) if m else None
+    return n if n is not None and abs(n) <= largest else None
+
+
+def absolute_url(page_url: str, href: str | None) -> str | None:
+    """The link seen from its page; None for links that are no address."""
+    try:
+        return None if href is None else urljoin(page_url, href)
+    except ValueError:
+        return None
+
+
 # ----------------------------------------------------------------- extractors
 
 LISTING_BLOCK_FIELDS = "pos int, product_id string, href string, image_url string, price_text string"
@@ -152,9 +177,7 @@ def max_page(html: str) -> list[tuple]:
     if last is None:
         return [(None,)]
     tokens = (last.attrs.get("rel") or "").split()
-    if not tokens or not _INTEGER.fullmatch(tokens[0]) or abs(int(tokens[0])) > 2**31 - 1:
-        return [(None,)]
-    return [(int(tokens[0]),)]
+    return [(integer(tokens[0], 2**31 - 1) if tokens else None,)]
 
 
 SPEC_ROW_FIELDS = "pos int, raw_label string, raw_value string"
@@ -189,10 +212,7 @@ def _cell_rating(cell: Node | None) -> int:
     span = cell.find("span")
     if span is None:
         return 0
-    t = span.text().strip()
-    if not _INTEGER.fullmatch(t) or abs(int(t)) > _LONG_MAX:
-        return 0
-    return int(t)
+    return integer(span.text().strip()) or 0
 
 
 RATING_FIELDS = "rating long"
@@ -242,7 +262,7 @@ def first_offer(html: str, page_url: str) -> list[tuple]:
         return []
     link = row.find("a", "price")
     href = link.attrs.get("href") if link is not None else None
-    return [(_seller(row), urljoin(page_url, href) if href is not None else None)]
+    return [(_seller(row), absolute_url(page_url, href))]
 
 
 OFFER_ROW_FIELDS = "seller string, linked boolean"
@@ -264,23 +284,6 @@ def _fields(spec: str) -> list[StructField]:
     return list(_parse_datatype_string(spec).fields)
 
 
-# Inputs whose estimated size is under this are spread over all cores before
-# parsing; larger inputs already come in many file splits.
-SPREAD_BELOW_BYTES = 512 * 1024 * 1024
-
-
-def spread_for_python(df: DataFrame) -> DataFrame:
-    """Give Python extraction at least one partition per core on small inputs.
-
-    Decided on Catalyst's size estimate, so nothing is executed; large
-    inputs are left as they are and no shuffle is added at scale.
-    """
-    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    if size < SPREAD_BELOW_BYTES:
-        return df.repartition(df.sparkSession.sparkContext.defaultParallelism)
-    return df
-
-
 def explode_html(
     df: DataFrame,
     extractor: Callable[..., list[tuple]],
@@ -315,4 +318,4 @@ def explode_html(
                     rows.append(head + rec)
             yield pd.DataFrame.from_records(rows, columns=names)
 
-    return spread_for_python(df.select(*in_cols)).mapInPandas(run, schema)
+    return df.select(*in_cols).mapInPandas(run, schema)

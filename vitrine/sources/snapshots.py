@@ -53,7 +53,8 @@ def export_listings_csv(listings: DataFrame, folder: str, epoch_seconds: int) ->
                            F.col("prix").cast("double").cast("string").alias("prix"),
                            F.lit(1).alias("_o"))
     (header.unionByName(body).coalesce(1).sortWithinPartitions("_o").drop("_o")
-     .write.mode("overwrite").option("header", False).option("nullValue", "")
+     .write.mode("overwrite").option("header", False).option("nullValue", "").option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .csv(staging))
     part = next(p for p in list_names(spark, staging) if p.startswith("part-"))
     target = f"{folder.rstrip('/')}/{name}"
@@ -94,13 +95,15 @@ def cached_table(spark: SparkSession, store: str, name: str,
     """The latest stored version of ``name``, or compute, store and return it.
 
     Versions live under ``<store>/<name>/version=<n>``; ``overwrite`` stores a
-    new version even when one exists. Earlier versions are kept.
+    new version even when one exists. Earlier versions are kept, and a version
+    whose write was interrupted is never read.
     """
     base = f"{store.rstrip('/')}/{name}"
     versions = sorted(int(d.split("=", 1)[1]) for d in list_names(spark, base)
                       if d.startswith("version="))
-    if versions and not overwrite:
-        return spark.read.parquet(f"{base}/version={versions[-1]}")
+    finished = [v for v in versions if "_SUCCESS" in list_names(spark, f"{base}/version={v}")]
+    if finished and not overwrite:
+        return spark.read.parquet(f"{base}/version={finished[-1]}")
     nxt = (versions[-1] + 1) if versions else 1
     compute().write.parquet(f"{base}/version={nxt}")
     return spark.read.parquet(f"{base}/version={nxt}")

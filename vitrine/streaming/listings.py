@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from vitrine.functions.text import col_
 from vitrine.operators.listings import (
     LISTING_ORDER,
-    is_laptop_block,
+    is_listed,
     latest_per_key,
     listing_candidates,
 )
@@ -98,7 +98,7 @@ def crawl_count_parts(rows: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_rows"),
         F.count(F.when(late, F.lit(1))).alias("n_late_rows")) \
         .withColumn("product_id", F.lit(None).cast("string"))
-    keys = (rows.where(~late & is_laptop_block("product_id", F.coalesce("href", F.lit(""))))
+    keys = (rows.where(~late & is_listed())
             .select("crawl_ts", "product_id").distinct()
             .withColumn("n_rows", F.lit(None).cast("long"))
             .withColumn("n_late_rows", F.lit(None).cast("long")))

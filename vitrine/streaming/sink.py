@@ -55,10 +55,16 @@ def _ids(spark: SparkSession, path: str, key: str) -> list[int]:
     return sorted(int(n.split("=", 1)[1]) for n in list_names(spark, path) if n.startswith(key + "="))
 
 
+def _finished(spark: SparkSession, table: str) -> list[int]:
+    """Last batches of the bases that were written to their end."""
+    base = compacted_path(table)
+    return [i for i in _ids(spark, base, "through") if "_SUCCESS" in list_names(spark, f"{base}/through={i}")]
+
+
 def read_batches(spark: SparkSession, table: str) -> DataFrame:
     """Stored rows still to merge: the newest compacted base, if any, plus
     every batch written after it."""
-    done = _ids(spark, compacted_path(table), "through")
+    done = _finished(spark, table)
     last = done[-1] if done else -1
     newer = spark.read.parquet(table).where(F.col("batch") > last).drop("batch")
     if not done:
@@ -73,6 +79,8 @@ def compact(spark: SparkSession, table: str, fold: Callable[[DataFrame], DataFra
     ids = _ids(spark, table, "batch")
     if not ids:
         return None
+    if ids[-1] in _finished(spark, table):
+        return ids[-1]
     fold(read_batches(spark, table)).write.mode("overwrite") \
         .parquet(f"{compacted_path(table)}/through={ids[-1]}")
     return ids[-1]
