@@ -17,6 +17,7 @@ from __future__ import annotations
 import json
 import os
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -27,7 +28,7 @@ from pyspark.sql import types as T
 from vitrine.llm.texts import LOWER_AZ, extend
 
 # Words that a task remembers, and new words encoded at once.
-CACHE_WORDS, WORDS_A_TEXT = 1_000_000, 500
+CACHE_WORDS, WORDS_A_TEXT = 300_000, 500
 ENCODED = T.StructType([T.StructField("token_ids", T.BinaryType()), T.StructField("decoded", T.StringType())])
 
 
@@ -84,7 +85,8 @@ class WordEncoder:
         """Packed token ids and decoded text of each text."""
         split = [self.words(t) for t in texts]
         if len(self.known) > CACHE_WORDS:
-            self.known.clear()
+            # Common words came first, so the later half is the rarer one.
+            self.known = dict(islice(self.known.items(), CACHE_WORDS // 2))
         self.learn(list(set().union(*split).difference(self.known)))
         ids, decoded = [], []
         for words in split:

@@ -11,6 +11,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
@@ -26,14 +27,12 @@ def chunks(batch: pa.RecordBatch, text: str) -> Iterator[tuple[pa.RecordBatch, l
     """Slices of a batch with about CHUNK_BYTES of text each, and their texts."""
     if batch.num_rows == 0:
         return
-    column = batch.column(batch.schema.get_field_index(text))
-    texts = column.cast(pa.large_binary()).to_pylist()
-    start, size = 0, 0
-    for i, t in enumerate(texts):
-        size += len(t or b"") + 64
-        if size >= CHUNK_BYTES or i + 1 == len(texts):
-            yield batch.slice(start, i + 1 - start), texts[start:i + 1]
-            start, size = i + 1, 0
+    column = batch.column(batch.schema.get_field_index(text)).cast(pa.large_binary())
+    sizes = np.asarray(pc.binary_length(column).fill_null(0)) + 64
+    # A slice ends where the running size enters the next multiple of CHUNK_BYTES.
+    ends = np.flatnonzero(np.diff(np.cumsum(sizes) // CHUNK_BYTES, append=np.inf)) + 1
+    for start, end in zip([0, *ends.tolist()], ends.tolist()):
+        yield batch.slice(start, end - start), column.slice(start, end - start).to_pylist()
 
 
 def extend(df: DataFrame, text: str, columns: T.StructType,
