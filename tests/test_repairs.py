@@ -6,7 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import functions as F
 
-from vitrine.operators import identity, listings, specs
+from vitrine.operators import identity, listings, reports, specs
 from vitrine.operators.components import connected_components
 from vitrine.sources import html, snapshots
 
@@ -60,3 +60,17 @@ def test_products_linked_by_a_chain_form_one_group(spark):
                                  "product_id string, url string, image_url string")
     found = {r["product_id"]: (r["group_id"], r["size"]) for r in identity.product_identity_groups(rows).collect()}
     assert found == {"lp1": ("lp1", 3), "lp2": ("lp1", 3), "lp3": ("lp1", 3), "lp4": ("lp4", 1)}
+
+
+def test_cards_leave_out_what_is_unknown(spark):
+    columns = ("product_id string, rank long, score double, url string, image_url string, marque string, "
+               "reference string, prix double, prix_min double, taille double, resolution string, "
+               "type_de_dalle string, anti_reflets string, processeur string, coeurs int, max_freq double, "
+               "puce_graphique_dediee string, memoire_ram double, stockage string")
+    full = ("lp1", 1, 1.0, "u", None, "A<b", "X1", 1299.9, 1200.0, 15.6, None, "IPS", "oui", " i5", 4, 3.5, None, 8.0, "")
+    card, empty = reports.product_cards(spark.createDataFrame([full, ("lp2", 2) + (None,) * 17], columns)) \
+        .orderBy("rank").collect()
+    assert (card["name"], card["price"], round(card["above_lowest"], 1)) == ("A<b X1", "1 299,90 €", 99.9)
+    assert [tuple(f) for f in card["facts"]] == [("Affichage", "15.6 pouces, IPS, mat"),
+                                                 ("Calcul", "i5, 4 cœurs, 3.5 GHz max."), ("Mémoire", "8 Go")]
+    assert "A&lt;b X1" in card["html"] and empty["facts"] == [] and "<dl></dl>" in empty["html"]
