@@ -32,7 +32,7 @@ from vitrine.operators.components import connected_components
 from vitrine.session import work_path
 
 COORDINATES = 32
-# Of 32 coordinates, 27 agree on average at a similarity of 0.85; fewer than 17 do once in 100,000 pairs.
+# Of 32 coordinates, 27 agree on average at a similarity of 0.85; fewer than 17 do in 4 of a million pairs.
 MATCHES = 17
 BLOCK_SHINGLES = 2_000_000
 _RNG = np.random.default_rng(20_240_601)
