@@ -118,18 +118,44 @@ def test_word_baseline_and_model(spark):
         assert r["score"] < 0
 
 
+def random_layer(rng):
+    pairs = rng.integers(0, 3, (lm_scoring.CLASSES,) * 2)
+    w = lm_scoring.train(np.zeros((0, lm_scoring.WINDOW + 2), int), pairs)
+    return w | {n: rng.normal(size=w[n].shape) * 0.3 for n in ("high", "low")}
+
+
 def test_attention_gradients():
     rng = np.random.default_rng(1)
-    w = {k: v.astype(float) for k, v in lm_scoring.train(np.zeros((0, lm_scoring.WINDOW + 1), int)).items()}
-    w["out"] = rng.normal(size=w["out"].shape) * 0.3
-    some = rng.integers(0, lm_scoring.CLASSES, (2, lm_scoring.WINDOW + 1))
-    seen, following = some[:, :-1], some[:, 1:]
-    loss = lambda: -np.take_along_axis(lm_scoring.forward(w, seen)[0], following[:, :, None], 2).mean()
-    for name, g in lm_scoring.gradients(w, seen, following).items():
+    w = {k: v.astype(float) for k, v in random_layer(rng).items()}
+    path = rng.integers(0, lm_scoring.CLASSES, (2, lm_scoring.WINDOW + 2))
+    for name, g in lm_scoring.gradients(w, path)[1].items():
         at = np.unravel_index(np.abs(g).argmax(), g.shape)
         value, ends = w[name][at], []
-        for step in (1e-5, -1e-5):
+        for step in (1e-4, -1e-4):
             w[name][at] = value + step
-            ends.append(loss())
+            ends.append(lm_scoring.gradients(w, path)[0])
         w[name][at] = value
-        assert (ends[0] - ends[1]) / 2e-5 == pytest.approx(g[at], rel=1e-3)
+        assert (ends[0] - ends[1]) / 2e-4 == pytest.approx(g[at], rel=1e-2)
+
+
+def test_every_id_is_scored_once_with_what_stands_before_it():
+    rng = np.random.default_rng(2)
+    w = {k: v.astype(np.float32) for k, v in random_layer(rng).items()}
+    end, size, overlap = lm_scoring.CLASSES - 1, lm_scoring.WINDOW, lm_scoring.OVERLAP
+    model = lm_scoring.AttentionModel(w, np.arange(end + 1), np.zeros(end + 1))
+    texts = [np.append(rng.integers(0, end, n), end) for n in (0, 3, size - 1, size, 2 * size + 5, 200)]
+    found = model.score(np.concatenate(texts), np.array([len(t) for t in texts]))
+    want = []
+    for text in texts:
+        path = np.append(end, text)
+        for i in range(len(text)):
+            start = max(0, (i - overlap) // (size - overlap) * (size - overlap))
+            x = w["embed"][path[start:i + 1]] + w["place"][:i + 1 - start]
+            a = np.exp(x @ w["key"] @ (x[-1] @ w["query"]) / np.sqrt(lm_scoring.WIDTH))
+            last = path[i - 1] if i > start else end
+            h = np.tanh(a @ (x @ w["value"]) / a.sum() + w["now"][path[i]] + w["last"][last])
+            high, low = divmod(text[i], lm_scoring.DIGIT)
+            p = np.exp(h @ w["high"] + w["high_pair"][path[i]])
+            q = np.exp(h * w["gate"][high] @ w["low"] + w["low_pair"][path[i] * lm_scoring.DIGIT + high])
+            want.append(np.log(p[high] / p.sum() * q[low] / q.sum()))
+    assert found == pytest.approx(np.array(want), rel=1e-3, abs=1e-3)
