@@ -104,6 +104,20 @@ def test_shared_passages_are_found_and_others_not(spark):
     assert {(r["start"], r["end"]) for r in found if r["doc_id"] == 1} == {(90, 150)}
 
 
+def test_exact_passage_between_loosely_similar_texts(spark):
+    rng = random.Random(9)
+    loose, passage = words(rng, 300, 100_000), words(rng, 60, 100_000)
+    # Every ninth word differs, so the texts around the passage never agree as asked.
+    other = ["new%d" % i if i % 9 == 0 else w for i, w in enumerate(loose)]
+    texts = [" ".join([*t[:150], "x", *passage, "x", *t[150:]]) for t in (loose, other)]
+    found = {tuple(r) for r in passages.shared_passages(frame(spark, texts)).collect()}
+    assert any(r[0] == 1 and r[1] <= 151 and r[2] >= 211 for r in found)
+    for doc, start, end, other_id, other_start, other_end in found:
+        a, b = ({tuple(w[i:i + 5]) for i in range(len(w) - 4)} for w in
+                (texts[doc].split()[start:end], texts[other_id].split()[other_start:other_end]))
+        assert 100 * len(a & b) >= 80 * len(a | b)
+
+
 def test_word_baseline_and_model(spark):
     definition = queries.word_tokenizer(os.environ["TOKENIZER_DIR"])
     texts = ["the cat sat on the mat " * 20, "the dog sat", None, "", "unseen Words the"]
