@@ -118,6 +118,19 @@ def test_exact_passage_between_loosely_similar_texts(spark):
         assert 100 * len(a & b) >= 80 * len(a | b)
 
 
+def test_every_copy_of_a_passage_is_found(spark):
+    rng = random.Random(10)
+    passage, junk = words(rng, 60, 100_000), ["same"]
+    rest = lambda n: words(rng, n, 100_000)
+    texts = [[*passage, *rest(70), *passage], [*rest(40), *passage, *rest(90), *passage, *rest(30), *passage],
+             [*junk * 200, *rest(30)], [*rest(20), *junk * 70]]
+    found = passages.shared_passages(frame(spark, [" ".join(t) for t in texts])).collect()
+    covered = {i: {k for r in found if r["doc_id"] == i for k in range(r["start"], r["end"])} for i in range(4)}
+    assert covered[0] == {*range(60), *range(130, 190)}
+    assert covered[1] == {*range(40, 100), *range(190, 250), *range(280, 340)}
+    assert covered[2] >= set(range(140)) and covered[3] == set(range(20, 90))
+
+
 def test_word_baseline_and_model(spark):
     definition = queries.word_tokenizer(os.environ["TOKENIZER_DIR"])
     texts = ["the cat sat on the mat " * 20, "the dog sat", None, "", "unseen Words the"]
