@@ -131,6 +131,21 @@ def test_every_copy_of_a_passage_is_found(spark):
     assert covered[2] >= set(range(140)) and covered[3] == set(range(20, 90))
 
 
+def test_passages_that_just_agree_have_a_common_key():
+    rng = np.random.default_rng(11)
+    run = passages.common_run(50, 80)
+    assert run == 25 and passages.common_run(50, 100) == 50
+    for size, edits in ((50, [25]), (50, [24]), (55, [27]), (95, [31, 63])):
+        for _ in range(300):
+            passage = rng.integers(0, 1 << 60, size, np.uint64)
+            edited = passage.copy()
+            edited[edits] += np.uint64(1)
+            assert passages.agree(passage, edited, 80)
+            texts = [np.concatenate([rng.integers(0, 1 << 60, 60, np.uint64), p, rng.integers(0, 1 << 60, 60, np.uint64)])
+                     for p in (passage, edited)]
+            assert np.intersect1d(*(passages.keys(t, run)[0] for t in texts)).size
+
+
 def test_word_baseline_and_model(spark):
     definition = queries.word_tokenizer(os.environ["TOKENIZER_DIR"])
     texts = ["the cat sat on the mat " * 20, "the dog sat", None, "", "unseen Words the"]
