@@ -146,6 +146,17 @@ def test_passages_that_just_agree_have_a_common_key():
             assert np.intersect1d(*(passages.keys(t, run)[0] for t in texts)).size
 
 
+def test_a_source_with_part_of_a_passage_hides_nothing(spark):
+    rng = random.Random(12)
+    rest = lambda n: words(rng, n, 100_000)
+    passage = rest(50)
+    # The first two documents hold all keys of the passage, but neither holds it whole.
+    texts = [[*rest(40), *passage[:40], *rest(40)], [*rest(40), *passage[10:], *rest(40)],
+             [*rest(30), *passage, *rest(30)], [*rest(20), *passage, *rest(60)]]
+    found = {tuple(r) for r in passages.shared_passages(frame(spark, [" ".join(t) for t in texts])).collect()}
+    assert found == {(2, 30, 80, 3, 20, 70), (3, 20, 70, 2, 30, 80)}
+
+
 def test_word_baseline_and_model(spark):
     definition = queries.word_tokenizer(os.environ["TOKENIZER_DIR"])
     texts = ["the cat sat on the mat " * 20, "the dog sat", None, "", "unseen Words the"]
