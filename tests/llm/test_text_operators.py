@@ -171,6 +171,15 @@ def test_word_baseline_and_model(spark):
         assert r["score"] < 0
 
 
+def test_rare_words_are_scored_like_frequent_ones(spark):
+    definition = queries.word_tokenizer(os.environ["TOKENIZER_DIR"])
+    docs = frame(spark, ["the cat sat on the mat " * 20, "the dog sat", None, "", "unseen Words the"])
+    few, all_words = ({r["id"]: r["score"] for r in
+                       lm_scoring.score_texts(docs, docs["doc_id"] < 4, definition, frequent_words=n).collect()}
+                      for n in (2, 1000))
+    assert few == pytest.approx(all_words, rel=1e-5)
+
+
 def random_layer(rng):
     pairs = rng.integers(0, 3, (lm_scoring.CLASSES,) * 2)
     w = lm_scoring.train(np.zeros((0, lm_scoring.WINDOW + 2), int), pairs)
