@@ -13,7 +13,8 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.llm import bpe, chat, decontamination, line_dedup, lm_scoring, near_duplicates, nearest, passages, quality, toxicity
+from vitrine.llm import (bpe, chat, decontamination, fingerprints, line_dedup, lm_scoring, near_duplicates, nearest,
+                         passages, quality, toxicity)
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -107,3 +108,10 @@ def text_likelihoods(spark: SparkSession, root: str) -> DataFrame:
     scored = lm_scoring.score_texts(table(spark, root, "documents"), ~held_out, word_tokenizer())
     return scored.withColumnRenamed("id", "doc_id").select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def fingerprint_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents whose fingerprints differ in two bits at most."""
+    groups = fingerprints.fingerprint_groups(table(spark, root, "documents"), words=3, distance=2)
+    return groups.select(F.col("id").alias("doc_id"), F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"),
+                         F.col("component").alias("component_id"))
