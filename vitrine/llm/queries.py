@@ -13,8 +13,8 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.llm import (bpe, chat, decontamination, fingerprints, line_dedup, lm_scoring, near_duplicates, nearest,
-                         passages, quality, toxicity)
+from vitrine.llm import (bpe, chat, decontamination, fingerprints, lexical_search, line_dedup, lm_scoring,
+                         near_duplicates, nearest, passages, quality, toxicity)
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -115,3 +115,9 @@ def fingerprint_groups(spark: SparkSession, root: str) -> DataFrame:
     groups = fingerprints.fingerprint_groups(table(spark, root, "documents"), words=3, distance=2)
     return groups.select(F.col("id").alias("doc_id"), F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"),
                          F.col("component").alias("component_id"))
+
+
+def documents_like_benchmarks(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents that share most terms with each benchmark item."""
+    found = lexical_search.best_documents(table(spark, root, "documents"), table(spark, root, "benchmark"), k=10)
+    return found.withColumnsRenamed({"item": "item_id", "id": "doc_id"})
