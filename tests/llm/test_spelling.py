@@ -60,9 +60,11 @@ def test_neighbours_of_reduced_words_have_common_keys():
         word = "".join(rng.choice("abcdefgh") for _ in range(rng.randrange(2, 12)))
         at = rng.randrange(len(word))
         for other in (word[:at] + word[at + 1:], word[:at] + "z" + word[at + 1:]):
-            a, b = (spelling.neighbourhood(spelling.reduced(w)).tolist() for w in (word, other))
-            assert len(a) == len(set(a))
-            assert b[0] in a or a[0] in b
+            letters = [spelling.reduced([w, w]) for w in (word, other)]
+            own = [spelling.own_keys(x)[1] for x in letters]
+            around = [keys[rows == 1].tolist() for rows, keys in map(spelling.neighbour_keys, letters)]
+            assert all(len(a) == len(set(a)) and k not in a for k, a in zip(own, around))
+            assert own[0] == own[1] or own[0] in around[1] or own[1] in around[0]
 
 
 def test_words_are_counted_over_all_texts(spark):

@@ -28,7 +28,7 @@ LETTERS = "A-Za-zÀ-ÿ"
 SYMBOLS = 8
 _BASE = 0x9E3779B97F4A7C15  # odd, so that it has an inverse
 _INVERSE = np.uint64(pow(_BASE, -1, 1 << 64))
-# Neighbours made at once.
+# Neighbours made at once, unless a single word has more.
 _PART = 1 << 18
 
 
@@ -44,47 +44,56 @@ def count_words(docs: DataFrame, min_letters: int = 7, min_count: int = 2, text:
             .groupBy("word").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_count))
 
 
-def reduced(word: str, symbols: int = SYMBOLS) -> np.ndarray:
-    """A word's letters hashed to the numbers from 1 to ``symbols``."""
-    points = np.frombuffer(word.encode("utf-32-le", "surrogatepass"), "<u4")
-    return mix(points.astype(np.uint64)) % np.uint64(symbols) + np.uint64(1)
+def reduced(words: list[str], symbols: int = SYMBOLS) -> np.ndarray:
+    """The letters of words of one length, hashed to the numbers from 1 to ``symbols``.
 
+    The remainder keeps the commonest letters of Latin alphabets apart.
+    """
+    points = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), "<u4")
+    return (points.reshape(len(words), -1) % symbols + 1).astype(np.uint64)
 
-def neighbourhood(letters: np.ndarray, symbols: int = SYMBOLS) -> np.ndarray:
-    """Keys of a reduced word (first), of it without one symbol, and with one raised."""
-    n = len(letters)
-    powers = np.full(n + 1, _BASE, np.uint64)
-    powers[0] = 1
-    powers = np.multiply.accumulate(powers)
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(letters * powers[:n], dtype=np.uint64)])
-    whole = sums[-1]
-    # In a run of one symbol, leaving out any gives the same; the last stands for all.
-    ends = np.flatnonzero(np.append(letters[1:] != letters[:-1], True))
-    without = sums[ends] + (whole - sums[ends + 1]) * _INVERSE
-    raised = [whole + np.uint64(by) * powers[:n][letters + np.uint64(by) <= symbols] for by in range(1, symbols)]
-    return mix(np.concatenate([whole[None], without, *raised])).view(np.int64)
 
+def own_keys(letters: np.ndarray) -> np.ndarray:
+    """One key for each reduced word."""
+    return mix((letters * _powers(letters.shape[1])).sum(axis=1, dtype=np.uint64)).view(np.int64)
 
-def _neighbours(batches, symbols: int):
-    """(key, id, own) for the neighbourhoods of words; own marks the word's own key."""
-    keys, ids, size = [], [], 0
-    for batch in batches:
-        for word, i in zip(batch["word"], batch["id"]):
-            keys.append(neighbourhood(reduced(word, symbols), symbols))
-            ids.append(i)
-            size += len(keys[-1])
-            if size >= _PART:
-                yield _rows(keys, ids)
-                keys, ids, size = [], [], 0
-    if keys:
-        yield _rows(keys, ids)
+
+def neighbour_keys(letters: np.ndarray, symbols: int = SYMBOLS) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of reduced words without one symbol or with one raised, and the rows they belong to."""
+    powers = _powers(letters.shape[1])
+    sums = np.cumsum(letters * powers, axis=1, dtype=np.uint64)
+    whole = sums[:, -1:]
+    # In a run of one symbol, leaving out any gives the same; the last stands for all.
+    ends = np.ones(letters.shape, bool)
+    ends[:, :-1] = letters[:, 1:] != letters[:, :-1]
+    keys = [(sums - letters * powers + (whole - sums) * _INVERSE)[ends]]
+    rows = [np.nonzero(ends)[0]]
+    for by in range(1, symbols):
+        fits = letters + np.uint64(by) <= symbols
+        keys.append((whole + np.uint64(by) * powers)[fits])
+        rows.append(np.nonzero(fits)[0])
+    return np.concatenate(rows), mix(np.concatenate(keys)).view(np.int64)
+
+
+def _powers(n: int) -> np.ndarray:
+    powers = np.full(n, _BASE, np.uint64)
+    powers[0] = 1
+    return np.multiply.accumulate(powers)
 
 
-def _rows(keys: list[np.ndarray], ids: list[int]) -> pd.DataFrame:
-    sizes = np.array([len(k) for k in keys])
-    own = np.zeros(sizes.sum(), bool)
-    own[np.cumsum(sizes) - sizes] = True
-    return pd.DataFrame({"key": np.concatenate(keys), "id": np.repeat(ids, sizes), "own": own})
+def _keyed(batches, symbols: int, neighbours: bool):
+    """(key, id, own): keys of words, with their ``neighbours``' or without."""
+    for batch in batches:
+        lengths = batch["word"].str.len().to_numpy()
+        for n in np.unique(lengths[lengths > 0]).tolist():
+            some, step = batch[lengths == n], max(1, _PART // (n * symbols))
+            for at in range(0, len(some), step):
+                part = some[at:at + step]
+                letters, ids = reduced(part["word"].tolist(), symbols), part["id"].to_numpy()
+                yield pd.DataFrame({"key": own_keys(letters), "id": ids, "own": True})
+                if neighbours:
+                    rows, keys = neighbour_keys(letters, symbols)
+                    yield pd.DataFrame({"key": keys, "id": ids[rows], "own": False})
 
 
 def near_words(words: DataFrame, symbols: int = SYMBOLS) -> DataFrame:
@@ -93,12 +102,12 @@ def near_words(words: DataFrame, symbols: int = SYMBOLS) -> DataFrame:
     ``words`` holds (id, word, n) with distinct ids and words; the result holds
     word, n, other and other_n.
     """
-    path = work_path(words.sparkSession, "neighbours")
-    (words.select("word", "id").mapInPandas(lambda batches: _neighbours(batches, symbols), "key long, id long, own boolean")
-     .write.parquet(path))
-    around = words.sparkSession.read.parquet(path)
-    own = around.where("own").select("key", F.col("id").alias("other_id"))
-    met = around.join(own, "key").where("not own or id < other_id").select("id", "other_id")
+    def keyed(neighbours: bool) -> DataFrame:
+        return words.select("word", "id").mapInPandas(lambda batches: _keyed(batches, symbols, neighbours),
+                                                      "key long, id long, own boolean")
+
+    met = (keyed(True).join(keyed(False).select("key", F.col("id").alias("other_id")), "key")
+           .where("not own or id < other_id").select("id", "other_id"))
     others = words.select(F.col("id").alias("other_id"), F.col("word").alias("other"), F.col("n").alias("other_n"))
     # The limit keeps the comparison linear in a word's length.
     return (met.join(words, "id").join(others, "other_id")
@@ -125,7 +134,7 @@ def spelling_variants(counts: DataFrame, ratio: int = 10, symbols: int = SYMBOLS
     """Each word's usual spelling: word, form, root, n, n_near, form_n.
 
     ``counts`` holds (word, n) as ``count_words`` gives it, each word once;
-    rows with a null are left out. Words are near if one code point inserted,
+    rows with a null and empty words are left out. Words are near if one code point inserted,
     deleted or replaced makes one of the other; ``n_near`` counts a word's near
     words. Its ``form`` is the most frequent of them, the first in code-point
     order among equals, if that is at least ``ratio`` times as frequent, else
@@ -136,7 +145,7 @@ def spelling_variants(counts: DataFrame, ratio: int = 10, symbols: int = SYMBOLS
         raise ValueError("ratio and symbols must be at least 2")
     spark = counts.sparkSession
     path = work_path(spark, "words")
-    counts.select("word", F.col("n").cast("long").alias("n")).dropna() \
+    counts.select("word", F.col("n").cast("long").alias("n")).dropna().where("word != ''") \
         .withColumn("id", F.monotonically_increasing_id()).write.parquet(path)
     words = spark.read.parquet(path)
     pairs = near_words(words, symbols)
