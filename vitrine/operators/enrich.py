@@ -123,3 +123,13 @@ def overlay_specs(listings: DataFrame, specs_wide: DataFrame) -> DataFrame:
     """Attach wide spec columns by product id; listing columns win a clash."""
     clash = [c for c in specs_wide.columns if c in listings.columns and c != "product_id"]
     return listings.join(specs_wide.drop(*clash), "product_id", "left")
+
+
+def rated_names(keys: DataFrame, cpu_dim: DataFrame, gpu_dim: DataFrame) -> DataFrame:
+    """(kind, name, benchmark, n_products) of every CPU and GPU name but the empty one.
+
+    ``keys`` is what ``distinct_keys`` gives.
+    """
+    dims = cpu_dim.select(F.lit("cpu").alias("kind"), F.col(CPU_KEY).alias("name"), F.col("cpu_benchmark").alias("benchmark")) \
+        .union(gpu_dim.select(F.lit("gpu"), GPU_KEY, "gpu_benchmark"))
+    return keys.where("name != ''").join(dims, ["kind", "name"]).select("kind", "name", "benchmark", "n_products")

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.operators import cleaning, enrich, filters, history, listings, scoring, specs
-from vitrine.session import checkpoint_dir
+from vitrine.session import work_path
 from vitrine.sources.tables import Tables
 
 
@@ -49,13 +49,21 @@ class Catalog:
         return history.min_price(self.listings, include_current, latest=self.latest)
 
     @cached_property
-    def current(self) -> DataFrame:
-        """Current listings with url, image_url, prix and prix_min."""
-        now = self.listings.where(F.col("crawl_ts") == self.latest) \
+    def previous(self):
+        """Scalar subquery holding the crawl before the latest; null if there is none."""
+        return history.latest_crawl_ts(self.laptop_blocks.where(F.col("crawl_ts") < self.latest))
+
+    def listed_at(self, crawl_ts) -> DataFrame:
+        """Listings of one crawl with url, image_url, prix and prix_min as known then."""
+        now = self.listings.where(F.col("crawl_ts") == crawl_ts) \
             .select("product_id", "url", "image_url", "prix")
-        lowest = self.min_price().select("product_id", "prix_min")
+        lowest = history.min_price(self.listings, latest=crawl_ts).select("product_id", "prix_min")
         return now.join(lowest, "product_id", "left")
 
+    @cached_property
+    def current(self) -> DataFrame:
+        return self.listed_at(self.latest)
+
     @cached_property
     def specs_wide(self) -> DataFrame:
         return specs.build_catalog_from_specs(self.tables.product_specs)
@@ -82,24 +90,38 @@ class Catalog:
     def overlay(self) -> DataFrame:
         return enrich.overlay_specs(self.current, self.specs_wide)
 
-    @cached_property
-    def enriched(self) -> DataFrame:
-        return enrich.enrich_gpu(enrich.enrich_cpu(self.overlay, self.cpu_dim), self.gpu_dim)
+    def cleaned(self, overlay: DataFrame) -> DataFrame:
+        """Typed features and both ratings of products with their wide specs."""
+        rated = enrich.enrich_gpu(enrich.enrich_cpu(overlay, self.cpu_dim), self.gpu_dim)
+        return cleaning.clean_catalog(rated)
 
     @cached_property
     def clean(self) -> DataFrame:
-        return cleaning.clean_catalog(self.enriched)
+        return self.cleaned(self.overlay)
 
     @cached_property
     def clean_stored(self) -> DataFrame:
-        """The cleaned catalog written to the session's checkpoint folder.
+        """The cleaned catalog, written under the session's checkpoint folder.
 
         Scoring takes several whole-column statistics of it; reading them
         from a stored copy keeps HTML extraction and the joins out of those
-        plans and cuts the lineage (one row per current product is small).
+        plans, and each pass reads only the columns it needs.
         """
-        checkpoint_dir(self.tables.spark)
-        return self.clean.checkpoint(eager=True)
+        return self.stored(self.clean)
+
+    def stored(self, rows: DataFrame) -> DataFrame:
+        path = work_path(self.tables.spark, "catalog")
+        rows.write.parquet(path)
+        return self.tables.spark.read.parquet(path)
+
+    def clean_at(self, crawl_ts) -> DataFrame:
+        """The cleaned catalog with the listings and prices of one crawl."""
+        return self.stored(self.cleaned(enrich.overlay_specs(self.listed_at(crawl_ts), self.specs_wide)))
+
+    def features(self) -> DataFrame:
+        """Typed features and ratings of every product ever listed, whatever its price."""
+        ever = self.listings.select("product_id").distinct()
+        return self.cleaned(enrich.overlay_specs(ever, self.specs_wide))
 
     def available(self, basis: str = "prix_min") -> DataFrame:
         return filters.filter_available(self.clean_stored, basis)

@@ -13,11 +13,14 @@ from pyspark.sql import functions as F
 from vitrine.functions.easing import ease
 from vitrine.operators import (
     cleaning,
+    dominance,
     enrich,
+    estimates,
     filters,
     history,
     identity,
     listings,
+    misreads,
     pages,
     price_model,
     profile_scoring,
@@ -27,6 +30,7 @@ from vitrine.operators import (
     scoring,
     specs,
 )
+from vitrine.operators import rank_history as past_ranks
 from vitrine.plans.catalog import Catalog, catalog
 from vitrine.sources.tables import Tables
 
@@ -457,3 +461,43 @@ def score_profiles(spark: SparkSession, root: str) -> DataFrame:
     c = catalog(spark, root)
     latest = profiles.latest_profiles(c.tables.profiles)
     return profile_scoring.score_profiles(latest, c.clean_stored)
+
+
+def profile_page_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Laptops that entered or left each profile's first page since the previous crawl."""
+    c = catalog(spark, root)
+    latest = profiles.latest_profiles(c.tables.profiles)
+    now, before = c.clean_stored, c.clean_at(c.previous)
+    newer, older = (c.stored(profile_scoring.score_profiles(latest, rows)) for rows in (now, before))
+    return profile_scoring.page_changes(newer, older, now, before)
+
+
+# ----------------------------------------------------------------- buying advice
+
+
+def better_buys(spark: SparkSession, root: str) -> DataFrame:
+    """For each available laptop, the cheapest one that beats it whatever the weights."""
+    return dominance.better_buys(catalog(spark, root).available("prix"))
+
+
+def explained_pages(spark: SparkSession, root: str) -> DataFrame:
+    """All available laptops in result pages, with card and explanation."""
+    rules = scoring.default_rules("prix_min")
+    return reports.explained_pages(catalog(spark, root).scored(rules), [r.key for r in rules])
+
+
+def rank_history(spark: SparkSession, root: str) -> DataFrame:
+    """The twenty-rule ranking of every past crawl."""
+    c = catalog(spark, root)
+    return past_ranks.rank_history(past_ranks.priced_history(c.listings), c.features(), scoring.default_rules("prix_min"))
+
+
+def price_misreads(spark: SparkSession, root: str) -> DataFrame:
+    """Every listed price, whether it was misread, and the lowest price before it without misread ones."""
+    return misreads.price_misreads(catalog(spark, root).listings)
+
+
+def estimate_ratings(spark: SparkSession, root: str) -> DataFrame:
+    """A rating for every CPU and GPU name without one, from the most similar rated names."""
+    c = catalog(spark, root)
+    return estimates.estimate_ratings(enrich.rated_names(enrich.distinct_keys(c.specs_wide), c.cpu_dim, c.gpu_dim))
