@@ -2,8 +2,7 @@
 
 Page bodies only enter Python inside ``explode_html``; choosing captures,
 joining and counting are Spark aggregates. The latest usable capture of a
-URL is picked by a struct ``max`` that carries the body, so each body crosses
-the shuffle at most once per task and URL.
+URL is picked without its body, which is fetched for the chosen one alone.
 """
 
 from __future__ import annotations
@@ -17,6 +16,7 @@ from vitrine.operators.listings import SITE_PRODUCT_ROOT, TABLET_TOKEN, latest_p
 from vitrine.sources import html as H
 
 _PAGE_SUFFIX = r"page-[0-9]+\.html$"
+_FRONTIER_BLOCK = 10_000
 
 
 def usable(captures: DataFrame) -> DataFrame:
@@ -64,9 +64,15 @@ def page_frontier(captures: DataFrame, cap: int | None = None) -> DataFrame:
     top = F.coalesce(F.col("max_page"), F.lit(1))
     if cap is not None:
         top = F.least(top, F.lit(cap))
-    pages = F.when(top >= 1, F.sequence(F.lit(1), top)).otherwise(F.array().cast("array<int>"))
+    # A page may name a huge last page. All that one row explodes to is held in memory, so blocks
+    # of numbers are made first and dealt out.
+    blocks = F.when(top >= 1, F.sequence(F.lit(0), F.floor((top - 1) / _FRONTIER_BLOCK).cast("int"))) \
+        .otherwise(F.array().cast("array<int>"))
+    start = F.col("block") * _FRONTIER_BLOCK
     return (roots.join(last, "root", "left")
-            .select("root", F.explode(pages).alias("page_no"))
+            .select("root", top.alias("top"), F.explode(blocks).alias("block")).repartition("root", "block")
+            .select("root", F.explode(F.sequence(start + 1, start + F.least(F.col("top") - start, F.lit(_FRONTIER_BLOCK))))
+                    .alias("page_no"))
             .select("root", "page_no",
                     F.when(F.col("page_no") == 1, F.col("root"))
                     .otherwise(F.concat("root", F.lit("page-"), F.col("page_no").cast("string"),
@@ -109,22 +115,26 @@ def extract_specs(captures: DataFrame) -> DataFrame:
     return spec_pairs(pages, ["capture_id", "url"]).select("capture_id", "url", "label", "pos", "value")
 
 
-def build_catalog(captures: DataFrame) -> DataFrame:
-    """Per product URL, the spec pairs of its latest usable capture.
+def page_specs(pages: DataFrame) -> DataFrame:
+    """The spec pairs of each product page: url, capture_id, fetched_at, specs.
 
     Labels are normalised to names; when two labels share a name the later
     row wins. ``specs`` is sorted by name; a page without a table gives [].
     """
-    latest = latest_usable(of_kind(captures, "product"))
-    pairs = spec_pairs(latest, ["url"])
-    named = pairs.select("url", label_name("label").alias("name"), "pos", "value")
-    per_name = latest_per_key(named, ["url", "name"], ["pos"], ["value"])
-    arrays = per_name.groupBy("url").agg(
+    pairs = spec_pairs(pages, ["capture_id"])
+    named = pairs.select("capture_id", label_name("label").alias("name"), "pos", "value")
+    per_name = latest_per_key(named, ["capture_id", "name"], ["pos"], ["value"])
+    arrays = per_name.groupBy("capture_id").agg(
         F.array_sort(F.collect_list(F.struct("name", "value"))).alias("specs"))
     empty = F.array().cast("array<struct<name:string,value:string>>")
-    return (latest.select("url", "fetched_at").join(arrays, "url", "left")
-            .select("url", "fetched_at", F.coalesce("specs", empty).alias("specs"))
-            .withColumn("n_specs", F.size("specs")))
+    return (pages.select("url", "capture_id", "fetched_at").join(arrays, "capture_id", "left")
+            .select("url", "capture_id", "fetched_at", F.coalesce("specs", empty).alias("specs")))
+
+
+def build_catalog(captures: DataFrame) -> DataFrame:
+    """Per product URL, the spec pairs of its latest usable capture."""
+    return page_specs(latest_usable(of_kind(captures, "product"))) \
+        .select("url", "fetched_at", "specs", F.size("specs").alias("n_specs"))
 
 
 def extract_offer(captures: DataFrame) -> DataFrame:

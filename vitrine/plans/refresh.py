@@ -16,37 +16,47 @@ from vitrine.operators.listings import latest_per_key
 from vitrine.plans.catalog import catalog
 from vitrine.session import work_path
 from vitrine.sources import snapshots
+from vitrine.sources.fs import list_names
 from vitrine.sources.tables import Tables
 
 _PAGE_NO = r"page-([0-9]+)\.html$"
 
 
-def daily_listings(captures: DataFrame) -> DataFrame:
-    """Today's listings from the latest crawl day's captured listing pages.
+def listings_by_day(found: DataFrame) -> DataFrame:
+    """Listings of every UTC day from its usable captures of listing pages.
 
-    The crawl day is the UTC date of the latest usable listing capture; each
-    URL counts once (its latest capture that day); blocks reduce to one row
+    Each URL counts once a day (its latest capture); blocks reduce to one row
     per product as in the per-crawl listings (last page and position win).
     """
+    dated = found.select("capture_id", F.col("url").alias("page_url"), "fetched_at", "html",
+                         utc_day_start("fetched_at").alias("snapshot_ts"))
+    latest = latest_per_key(dated, ["snapshot_ts", "page_url"], ["fetched_at", "capture_id"], ["capture_id"])
+    chosen = dated.join(latest.select("capture_id"), "capture_id", "left_semi")
+    blocks = pages.laptop_blocks(chosen, ["snapshot_ts", "page_url", "fetched_at"]).withColumn(
+        "page_no", F.coalesce(F.regexp_extract("page_url", _PAGE_NO, 1).try_cast("int"), F.lit(1)))
+    return latest_per_key(blocks.where("product_id is not null"), ["snapshot_ts", "product_id"],
+                          ["page_no", "pos", "fetched_at", "prix"], ["url", "image_url", "prix"])
+
+
+def daily_listings(captures: DataFrame) -> DataFrame:
+    """Today's listings, today being the UTC date of the latest usable listing capture."""
     listing = pages.usable(pages.of_kind(captures, "listing"))
     day = listing.select(F.max(utc_day("fetched_at"))).scalar()
-    today = pages.latest_usable(listing.where(utc_day("fetched_at") == day)) \
-        .withColumnRenamed("url", "page_url")
-    blocks = pages.laptop_blocks(today, ["page_url", "fetched_at"]).withColumn(
-        "page_no", F.coalesce(F.regexp_extract("page_url", _PAGE_NO, 1).try_cast("int"), F.lit(1)))
-    best = latest_per_key(blocks, ["product_id"], ["page_no", "pos", "fetched_at", "prix"],
-                          ["url", "image_url", "prix", "fetched_at"])
-    return best.select(utc_day_start("fetched_at").alias("snapshot_ts"), "product_id",
-                       "url", "image_url", "prix")
+    return listings_by_day(listing.where(utc_day("fetched_at") == day))
 
 
 def refresh_listings_into(captures: DataFrame, store: str) -> DataFrame:
-    """Write today's snapshot as the version keyed by its day; return it."""
+    """Write today's snapshot as the version keyed by its day; return it.
+
+    Without any listing there is nothing to write, and the result is empty.
+    """
     spark = captures.sparkSession
     snap = daily_listings(captures)
     snapshots.write_snapshot(snap, store)
     fetched = pages.usable(pages.of_kind(captures, "listing")).select(F.max("fetched_at").alias("at"))
     day = fetched.select(utc_day_start("at")).first()[0]
+    if not any(n.startswith("snapshot_ts=") for n in list_names(spark, store)):
+        return snap
     return (snapshots.read_version(spark, store, day)
             .select("snapshot_ts", "product_id", "url", "image_url", "prix"))
 

@@ -6,9 +6,9 @@ row per (crawl_ts, product_id) *with the ordering fields kept*, so merging
 batches with the same ``max`` gives exactly the batch ``build_listings``
 over everything received, whatever the arrival order.
 
-Price-drop alerts, running minimum prices and first appearances are views
-over that snapshot table: they are recomputed from the merged rows, so an
-alert that a late earlier row invalidates disappears from the result.
+Price-drop alerts and first appearances are views over that snapshot table:
+they are recomputed from the merged rows, so an alert that a late earlier row
+invalidates disappears from the result.
 """
 
 from __future__ import annotations
@@ -17,18 +17,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from vitrine.functions.text import col_
-from vitrine.operators.listings import (
-    LISTING_ORDER,
-    is_listed,
-    latest_per_key,
-    listing_candidates,
-)
+from vitrine.operators.listings import LISTING_ORDER, latest_per_key, listing_candidates
 from vitrine.streaming.sink import read_batches, write_batches
 
 KEY = ["crawl_ts", "product_id"]
 PAYLOAD = ["page_no", "pos", "loaded_at", "url", "image_url", "prix"]
-ON_TIME = 72 * 3600
 
 
 def reduce_listings(rows: DataFrame) -> DataFrame:
@@ -67,15 +60,6 @@ def price_drop_alerts(listings: DataFrame) -> DataFrame:
             .select("product_id", "crawl_ts", "prix", "prev_min"))
 
 
-def running_min_price(listings: DataFrame) -> DataFrame:
-    """Per product: lowest price so far, the first crawl at it, crawl count."""
-    best = F.min(F.when(F.col("prix").isNotNull(), F.struct("prix", "crawl_ts")))
-    return (listings.groupBy("product_id")
-            .agg(best.alias("_m"), F.count(F.lit(1)).alias("n_crawls"))
-            .select("product_id", F.col("_m.prix").alias("min_prix"),
-                    F.col("_m.crawl_ts").alias("min_ts"), "n_crawls"))
-
-
 def first_appearances(listings: DataFrame) -> DataFrame:
     """Per product: its first crawl with that crawl's link, image and price."""
     first = F.min(F.struct("crawl_ts", "url", "image_url", "prix"))
@@ -85,46 +69,6 @@ def first_appearances(listings: DataFrame) -> DataFrame:
                     F.col("_f.prix").alias("prix")))
 
 
-def crawl_count_parts(rows: DataFrame) -> DataFrame:
-    """Per micro-batch partial counts per crawl, plus on-time product keys.
-
-    A row is on time when it loads within 72 hours of its crawl; late rows
-    are counted, never silently dropped. Two kinds of rows are emitted:
-    per-crawl counters (``product_id`` null) and distinct on-time product
-    ids, so merged batches give exact distinct counts.
-    """
-    late = (F.unix_micros(col_("loaded_at")) - F.unix_micros(col_("crawl_ts"))) > ON_TIME * 1_000_000
-    counts = rows.groupBy("crawl_ts").agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count(F.when(late, F.lit(1))).alias("n_late_rows")) \
-        .withColumn("product_id", F.lit(None).cast("string"))
-    keys = (rows.where(~late & is_listed())
-            .select("crawl_ts", "product_id").distinct()
-            .withColumn("n_rows", F.lit(None).cast("long"))
-            .withColumn("n_late_rows", F.lit(None).cast("long")))
-    return counts.unionByName(keys)
-
-
-def fold_crawl_count_parts(parts: DataFrame) -> DataFrame:
-    """Merge partial crawl counts into one counter row per crawl plus the
-    distinct on-time product keys, in the batch row shape."""
-    counts = (parts.where(F.col("product_id").isNull()).groupBy("crawl_ts")
-              .agg(F.sum("n_rows").cast("long").alias("n_rows"),
-                   F.sum("n_late_rows").cast("long").alias("n_late_rows"))
-              .withColumn("product_id", F.lit(None).cast("string")))
-    keys = (parts.where(F.col("product_id").isNotNull()).select("crawl_ts", "product_id").distinct()
-            .withColumn("n_rows", F.lit(None).cast("long"))
-            .withColumn("n_late_rows", F.lit(None).cast("long")))
-    return counts.unionByName(keys)
-
-
-def merge_crawl_counts(parts: DataFrame) -> DataFrame:
-    return parts.groupBy("crawl_ts").agg(
-        F.count_distinct("product_id").alias("n_products"),
-        F.coalesce(F.sum("n_late_rows"), F.lit(0)).cast("long").alias("n_late_rows"),
-        F.coalesce(F.sum("n_rows"), F.lit(0)).cast("long").alias("n_rows"))
-
-
 def capture_failure_parts(captures: DataFrame) -> DataFrame:
     """Per micro-batch fetch counts per page kind and UTC clock hour."""
     failed = (F.col("status") != 200) | F.col("html").isNull()
