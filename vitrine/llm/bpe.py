@@ -50,7 +50,8 @@ def pack(ids: list[int]) -> bytes:
 class WordEncoder:
     """Encodes texts word by word and remembers the words."""
 
-    def __init__(self, tokenizer):
+    def __init__(self, tokenizer, remembered: int = CACHE_WORDS):
+        self.remembered = remembered
         setup = json.loads(tokenizer.to_str())
         if setup["decoder"]:
             raise ValueError("only tokenizers that decode to tokens between spaces can be decoded word by word")
@@ -84,9 +85,9 @@ class WordEncoder:
     def encode(self, texts: list[bytes | None]) -> tuple[list[bytes], list[bytes]]:
         """Packed token ids and decoded text of each text."""
         split = [self.words(t) for t in texts]
-        if len(self.known) > CACHE_WORDS:
+        if len(self.known) > self.remembered:
             # Common words came first, so the later half is the rarer one.
-            self.known = dict(islice(self.known.items(), CACHE_WORDS // 2))
+            self.known = dict(islice(self.known.items(), self.remembered // 2))
         self.learn(list(set().union(*split).difference(self.known)))
         ids, decoded = [], []
         for words in split:
@@ -153,21 +154,23 @@ def join_all(tokenizer, parts: list[Part]) -> Part:
     return parts[0]
 
 
-def encode_texts(docs: DataFrame, definition: str, text: str = "text", unsplit_chars: int = 1 << 16) -> DataFrame:
+def encode_texts(docs: DataFrame, definition: str, text: str = "text", unsplit_chars: int = 1 << 16,
+                 remembered: int = CACHE_WORDS) -> DataFrame:
     """``docs`` with each text's token ids and the text decoded from them.
 
     ``definition`` is the tokenizer's JSON. Adds ``token_ids`` (little-endian
     unsigned 32-bit integers, no special tokens added) and ``decoded``; input
     columns of these names are replaced. Null and empty texts have no tokens.
     Texts with a run of more than ``unsplit_chars`` characters without white
-    space are encoded in halves.
+    space are encoded in halves. A task remembers ``remembered`` words; fewer
+    take less memory and more time.
     """
     spark = docs.sparkSession
     docs = docs.drop(*ENCODED.names)
     sent = spark.sparkContext.broadcast(definition)
 
     def prepare():
-        return WordEncoder(load_tokenizer(sent.value)).encode
+        return WordEncoder(load_tokenizer(sent.value), remembered).encode
 
     # Most texts are shorter than that as a whole and are not searched.
     body = F.col(f"`{text}`")
