@@ -43,7 +43,8 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, root: str) -> DataF
 
 def token_ids(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Packed token ids of every document."""
-    encoded = bpe.encode_texts(docs.select("doc_id", "text"), queries.word_tokenizer())
+    # Workers stay alive between stages, so what they remember counts in every stage.
+    encoded = bpe.encode_texts(docs.select("doc_id", "text"), queries.word_tokenizer(), remembered=60_000)
     return encoded.select("doc_id", F.floor(F.octet_length("token_ids") / 4).alias("n_tokens"), "token_ids")
 
 
