@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from vitrine.llm.texts import LOWER_AZ, extend
+from vitrine.llm.texts import LOWER_AZ, extend, spare_prefix
 
 # Words that a task remembers, and new words encoded at once.
 CACHE_WORDS, WORDS_A_TEXT = 300_000, 500
@@ -189,9 +189,10 @@ def _bytes(columns: T.StructType) -> T.StructType:
 def _encode_unsplit(docs: DataFrame, sent, text: str, size: int) -> DataFrame:
     """Pieces of ``size`` characters are encoded anywhere, then joined by text."""
     body = F.col(f"`{text}`")
-    keyed = docs.withColumn("_key", F.sha2(body, 256))
+    key = spare_prefix(docs) + "key"
+    keyed = docs.withColumn(key, F.sha2(body, 256))
     starts = F.sequence(F.lit(0), F.floor((F.length(body) - 1) / size).cast("int"))
-    pieces = (keyed.dropDuplicates(["_key"]).select("_key", F.explode(starts).alias("no"), body.alias("piece"))
+    pieces = (keyed.dropDuplicates([key]).select(F.col(key).alias("_key"), F.explode(starts).alias("no"), body.alias("piece"))
               .select("_key", "no", F.substring("piece", F.col("no") * size + 1, F.lit(size)).alias("piece"))
               .repartition(F.col("_key"), F.col("no")))
 
@@ -213,4 +214,4 @@ def _encode_unsplit(docs: DataFrame, sent, text: str, size: int) -> DataFrame:
 
     encoded = pieces.mapInPandas(encode, "_key string, no int, piece string, ids binary, spans binary")
     joined = encoded.groupBy("_key").applyInPandas(join, "_key string, token_ids binary, decoded string")
-    return keyed.join(joined, "_key").drop("_key")
+    return keyed.join(joined.withColumnRenamed("_key", key), key).drop(key)

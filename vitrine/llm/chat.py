@@ -61,9 +61,13 @@ def maximal_conversations(rows: DataFrame) -> DataFrame:
 
 
 def render(role: Column, text: Column) -> Column:
-    """One turn in ChatML; its markers inside a text are broken up."""
-    plain = F.regexp_replace(text, r"<\|(im_start|im_end)\|>", "<| $1 |>")
-    return F.concat(F.lit("<|im_start|>"), role, F.lit("\n"), plain, F.lit("<|im_end|>\n"))
+    """One turn in ChatML; its markers inside a role or text are broken up.
+
+    A role is one line, so line ends in it become spaces.
+    """
+    role, text = (F.regexp_replace(c, r"<\|(im_start|im_end)\|>", "<| $1 |>") for c in (role, text))
+    role = F.translate(role, "\r\n", "  ")
+    return F.concat(F.lit("<|im_start|>"), role, F.lit("\n"), text, F.lit("<|im_end|>\n"))
 
 
 def format_conversations(logs: DataFrame, turns_a_part: int = 1000) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from vitrine.llm.texts import LOWER_AZ, extend
+from vitrine.llm.texts import LOWER_AZ, extend, spare_prefix
 
 # ASCII digits, letters and everything outside ASCII make words.
 _WORD_BYTES = bytes(b if chr(b).isalnum() or b > 127 else 32 for b in range(256)).translate(LOWER_AZ)
@@ -42,14 +42,14 @@ class WindowSearch:
         self.length, self.block = length, min(2, length)
         self.jump = length - self.block + 1
         self.shift: dict[tuple, int] = {}
-        self.buckets: dict[tuple, dict[bytes, list]] = {}
+        # By last words and first word: the item and where the window starts in its words.
+        self.buckets: dict[tuple, list[tuple[int, list[bytes], int]]] = {}
 
     def add(self, item: int, words: list[bytes], at: int) -> None:
         for end in range(at + self.block, at + self.length + 1):
             block = tuple(words[end - self.block:end])
             self.shift[block] = min(self.shift.get(block, self.jump), at + self.length - end)
-        same = self.buckets.setdefault(block, {}).setdefault(words[at], [])
-        same.append((item, words[at:at + self.length]))
+        self.buckets.setdefault((*block, words[at]), []).append((item, words, at))
 
     def find(self, words: list[bytes]) -> Iterable[tuple[int, int]]:
         """(item, start) of every occurrence."""
@@ -62,11 +62,11 @@ class WindowSearch:
                 end += step
                 continue
             start = end - length
-            candidates = self.buckets[block].get(words[start])
+            candidates = self.buckets.get((*block, words[start]))
             if candidates:
                 here = words[start:end]
-                for item, window in candidates:
-                    if window == here:
+                for item, source, at in candidates:
+                    if source[at:at + length] == here:
                         yield item, start
             end += 1
 
@@ -74,12 +74,13 @@ class WindowSearch:
 def build_searches(items: list[tuple[str | None, str | None]], window: int) -> list[WindowSearch]:
     """One search per window length; items shorter than a window are one window."""
     found: dict[int, WindowSearch] = {}
-    seen = set()
+    same_word: dict[bytes, bytes] = {}
     for i, (_, text) in enumerate(items):
-        words = plain_words((text or "").encode())
+        words = [same_word.setdefault(w, w) for w in plain_words((text or "").encode())]
+        seen = set()
         length = min(window, len(words))
         for at in range(len(words) - length + 1 if words else 0):
-            once = (items[i][0], tuple(words[at:at + length]))
+            once = tuple(words[at:at + length])
             if once not in seen:
                 seen.add(once)
                 found.setdefault(length, WindowSearch(length)).add(i, words, at)
@@ -99,7 +100,7 @@ def merge_spans(spans: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
 
 def _tables(benchmark: DataFrame, item_id: str, text: str, table_chars: int):
     """The items in groups whose text is small enough to send to every task."""
-    items = benchmark.select(F.col(f"`{item_id}`").cast("string").alias("i"), F.col(f"`{text}`").alias("t"))
+    items = benchmark.select(F.col(f"`{item_id}`").cast("string").alias("i"), F.col(f"`{text}`").alias("t")).distinct()
     chars = items.agg(F.sum(F.length("t"))).first()[0] or 0
     n = math.ceil(2 * chars / table_chars) if chars > table_chars else 1
     for k in range(n):
@@ -119,8 +120,9 @@ def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, window: int = 13,
     """
     spark = docs.sparkSession
     out = docs.drop("n_words", "hit_spans", "item_ids")
-    columns = [T.StructField("_words", T.LongType()), T.StructField("_spans", SPANS),
-               T.StructField("_items", T.ArrayType(T.StringType()))]
+    mark = spare_prefix(docs)
+    columns = [T.StructField(mark + "words", T.LongType()), T.StructField(mark + "spans", SPANS),
+               T.StructField(mark + "items", T.ArrayType(T.StringType()))]
     spans, found = [], []
     for k, items in enumerate(_tables(benchmark, item_id, item_text, table_chars)):
         sent = spark.sparkContext.broadcast(items)
@@ -146,10 +148,10 @@ def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, window: int = 13,
 
         out = extend(out, text, T.StructType([T.StructField(f"{c.name}{k}", c.dataType) for c in columns]),
                      prepare)
-        spans.append(f"_spans{k}")
-        found.append(f"_items{k}")
+        spans.append(f"{mark}spans{k}")
+        found.append(f"{mark}items{k}")
     keep = [f"`{c}`" for c in docs.columns if c.lower() not in ("n_words", "hit_spans", "item_ids")]
-    return out.select(*keep, F.col("_words0").alias("n_words"), _merged(spans).alias("hit_spans"),
+    return out.select(*keep, F.col(mark + "words0").alias("n_words"), _merged(spans).alias("hit_spans"),
                       F.array_sort(F.array_distinct(F.concat(*found))).alias("item_ids"))
 
 

@@ -17,6 +17,7 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vitrine.llm.texts import spare_prefix
 from vitrine.session import work_path
 
 LINE_SPACE = " \t\n\x0b\x0c\r"
@@ -39,9 +40,11 @@ def drop_shared_lines(docs: DataFrame, min_docs: int = 10, min_chars: int = 1,
     """
     spark = docs.sparkSession
     docs = docs.drop("n_lines", "n_dropped")
+    mark = spare_prefix(docs)
+    k1, k2, drop, lines, cut, rest = (mark + c for c in ("k1", "k2", "drop", "lines", "cuts", "kept"))
     body = F.col(f"`{text}`")
     # Equal id and text lose equal lines, so these hashes are key enough.
-    keys = [F.xxhash64(F.col(f"`{doc_id}`"), body).alias("_k1"), F.xxhash64(body).alias("_k2")]
+    keys = [F.xxhash64(F.col(f"`{doc_id}`"), body).alias(k1), F.xxhash64(body).alias(k2)]
     key = lambda line: F.when(F.length(line_key(line)) >= min_chars, F.xxhash64(line_key(line)))
     path = work_path(spark, "line-hashes")
     docs.select(*keys, F.transform(F.split(body, "\n"), key).alias("hashes")).write.parquet(path)
@@ -49,20 +52,20 @@ def drop_shared_lines(docs: DataFrame, min_docs: int = 10, min_chars: int = 1,
 
     shared = (hashed.select(F.explode(F.array_distinct("hashes")).alias("h")).where("h is not null")
               .groupBy("h").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_docs).select("h"))
-    drops = (hashed.dropDuplicates(["_k1", "_k2"]).select("_k1", "_k2", F.posexplode("hashes").alias("pos", "h"))
-             .join(shared, "h").groupBy("_k1", "_k2")
-             .agg(F.sort_array(F.collect_list("pos")).alias("_drop")))
+    drops = (hashed.dropDuplicates([k1, k2]).select(k1, k2, F.posexplode("hashes").alias("pos", "h"))
+             .join(shared, "h").groupBy(k1, k2)
+             .agg(F.sort_array(F.collect_list("pos")).alias(drop)))
 
-    lined = (docs.select("*", *keys).join(drops.hint("merge"), ["_k1", "_k2"], "left")
-             .withColumn("_lines", F.split(F.coalesce(body, F.lit("")), "\n")))
+    lined = (docs.select("*", *keys).join(drops.hint("merge"), [k1, k2], "left")
+             .withColumn(lines, F.split(F.coalesce(body, F.lit("")), "\n")))
     # What lies between two dropped positions stays.
-    cuts = F.concat(F.array(F.lit(-1)), F.col("_drop"), F.array(F.size("_lines")))
-    kept = lined.withColumn("_cuts", cuts).withColumn("_kept", F.flatten(F.transform(
-        F.sequence(F.lit(1), F.size("_cuts") - 1),
-        lambda i: F.slice("_lines", F.element_at("_cuts", i) + 2,
-                          F.element_at("_cuts", i + 1) - F.element_at("_cuts", i) - 1))))
-    out = [F.when(F.col("_drop").isNull(), body).otherwise(F.array_join("_kept", "\n")).alias(c)
+    cuts = F.concat(F.array(F.lit(-1)), F.col(drop), F.array(F.size(lines)))
+    kept = lined.withColumn(cut, cuts).withColumn(rest, F.flatten(F.transform(
+        F.sequence(F.lit(1), F.size(cut) - 1),
+        lambda i: F.slice(lines, F.element_at(cut, i) + 2,
+                          F.element_at(cut, i + 1) - F.element_at(cut, i) - 1))))
+    out = [F.when(F.col(drop).isNull(), body).otherwise(F.array_join(rest, "\n")).alias(c)
            if c == text else F.col(f"`{c}`") for c in docs.columns]
-    return kept.select(*out, F.size("_lines").cast("long").alias("n_lines"),
-                       F.coalesce(F.size(F.when(F.col("_drop").isNotNull(), F.col("_drop"))), F.lit(0))
+    return kept.select(*out, F.size(lines).cast("long").alias("n_lines"),
+                       F.coalesce(F.size(F.when(F.col(drop).isNotNull(), F.col(drop))), F.lit(0))
                        .cast("long").alias("n_dropped"))

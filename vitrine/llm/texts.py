@@ -7,6 +7,7 @@ arrive as UTF-8 bytes, which Python splits, maps and hashes in C.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -35,6 +36,25 @@ def chunks(batch: pa.RecordBatch, text: str) -> Iterator[tuple[pa.RecordBatch, l
         yield batch.slice(start, end - start), column.slice(start, end - start).to_pylist()
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system.
+
+    Python workers outlive their task and would keep it while other stages run.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
+def spare_prefix(df: DataFrame) -> str:
+    """Underscores that no column of ``df`` starts with, for names of helper columns."""
+    mark = "_"
+    while any(c.startswith(mark) for c in df.columns):
+        mark += "_"
+    return mark
+
+
 def extend(df: DataFrame, text: str, columns: T.StructType,
            prepare: Callable[[], Callable[[list[bytes | None]], list]]) -> DataFrame:
     """``df`` with ``columns`` added; an existing column of such a name is replaced.
@@ -58,6 +78,8 @@ def extend(df: DataFrame, text: str, columns: T.StructType,
                         for x, t in zip(work(texts), types, strict=True)]
                 yield pa.RecordBatch.from_arrays([*part.columns, *made],
                                                  names=[*part.schema.names, *columns.names])
+        work = batch = part = texts = made = None
+        release_memory()
 
     return df.mapInArrow(run, schema)
 

@@ -1,10 +1,12 @@
 """A toxicity score from a weighted grammar of clauses.
 
-Small finite-state transducers read a clause word by word. One accepts insults,
-one threats, one the person spoken to, and two more change what follows: a
-negation ("not an idiot") and reported speech ("he said ...") make it weigh
-less, a target makes it weigh more. They are composed into one machine, whose
-state says what is in force, so a clause is scored in a single pass.
+Words are read as symbols: insult, threat, target, negation, report or other.
+Finite-state transducers rewrite and weigh them. Those for a negation ("not an
+idiot") and reported speech ("he said ...") make insults and threats after them
+weigh less, that for a target makes them weigh more and marks them as aimed.
+One accepts insults, and one threats that are aimed. These five are composed
+into one transducer. A target may also follow ("kill you"), so another one has
+read the clause from its end before.
 
 Which words insult is learned from labelled documents: whole words, and stems
 that share their first letters, found far more often in toxic documents than in
@@ -27,6 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vitrine.llm.texts import extend
+from vitrine.llm.transducers import Arc, Transducer, compose_all
 from vitrine.session import work_path
 
 # Function words by role, in English, German, French and Spanish.
@@ -41,15 +44,35 @@ _LOWER = {ord(a): a.lower() for a in string.ascii_uppercase}
 _NO_MARKS = _LOWER | dict.fromkeys(map(ord, ".,!?;:\"'()[]{}*&%$#"), " ")
 
 
-@dataclass(frozen=True)
-class Effect:
-    """What a modifier does to the weights after it, for how many words."""
+SYMBOLS = ("other", "insult", "threat", "aimed insult", "aimed threat", "target", "negation", "report")
+AIMED = {"insult": "aimed insult", "threat": "aimed threat"}
+
+
+def modifier(role: str, factor: float, reach: int, aims: bool = False) -> Transducer:
+    """Weighs insults and threats among the ``reach`` symbols after ``role``.
+
+    The state is the number of symbols still in reach.
+    """
+    arcs = {}
+    for left in range(reach + 1):
+        after = max(left - 1, 0)
+        arcs[left] = {s: Arc(after, s) for s in SYMBOLS}
+        if left:
+            for s in ("insult", "threat", "aimed insult", "aimed threat"):
+                arcs[left][s] = Arc(after, AIMED.get(s, s) if aims else s, factor)
+        arcs[left][role] = Arc(reach, role)
+    return Transducer(0, arcs)
+
 
-    factor: float
-    reach: int
+def acceptor(accepted: tuple[str, ...], refused: tuple[str, ...] = ()) -> Transducer:
+    """Writes "match" for accepted symbols and "other" for refused ones."""
+    return Transducer(0, {0: {s: Arc(0, "match") for s in accepted} | {s: Arc(0, "other") for s in refused}})
 
 
-EFFECTS = {"target": Effect(1.25, 6), "negation": Effect(0.4, 2), "report": Effect(0.6, 8)}
+# Read from the end of a clause: a target up to three words later.
+AIMED_LATER = modifier("target", 1.0, 3, aims=True)
+CLAUSE = compose_all([modifier("target", 1.25, 6, aims=True), modifier("negation", 0.4, 2), modifier("report", 0.6, 8),
+                      acceptor(("insult", "aimed insult")), acceptor(("aimed threat",), ("threat",))], SYMBOLS)
 
 
 @dataclass(frozen=True)
@@ -70,7 +93,7 @@ def evidence(scores: np.ndarray) -> np.ndarray:
 
 
 class ClauseMachine:
-    """The composed transducers."""
+    """Reads words as symbols and adds up what the transducers make of a clause."""
 
     def __init__(self, grammar: Grammar):
         classes = (("target", TARGETS), ("negation", NEGATIONS), ("report", REPORTS))
@@ -87,21 +110,13 @@ class ClauseMachine:
 
     def clause(self, words: list[str], weights: dict[str, float]) -> tuple[float, int]:
         """Weight and number of the insults and threats in one clause."""
-        until = dict.fromkeys(EFFECTS, -1)
-        total, matches = 0.0, 0
-        for i, word in enumerate(words):
-            role = self.modifiers.get(word)
-            if role:
-                until[role] = i + EFFECTS[role].reach
-            elif word in weights:
-                aimed = until["target"] >= i or any(self.modifiers.get(w) == "target" for w in words[i + 1:i + 4])
-                if word in THREATS and not aimed:
-                    continue
-                weight = weights[word]
-                for name, effect in EFFECTS.items():
-                    weight *= effect.factor if until[name] >= i else 1.0
-                total, matches = total + weight, matches + 1
-        return total, matches
+        if weights.keys().isdisjoint(words):
+            return 0.0, 0
+        symbols = [self.modifiers.get(w) or ("other" if w not in weights else "threat" if w in THREATS else "insult")
+                   for w in words]
+        aimed = [s for s, _ in AIMED_LATER.run(reversed(symbols))][::-1]
+        found = [weights[w] * factor for w, (s, factor) in zip(words, CLAUSE.run(aimed)) if s == "match"]
+        return sum(found), len(found)
 
     def scores(self, text: bytes | None) -> tuple[float, float, float]:
         """Weight of the strongest clause and of all, and number of matches."""
