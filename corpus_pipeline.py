@@ -12,14 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.llm import bpe, decontamination, line_dedup, near_duplicates, quality, queries
+from vitrine.llm.texts import spare_prefix
 from vitrine.session import work_path
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that the quality classifier doesn't reject."""
     model = quality.fit(docs, queries.table(spark, root, "labels"))
-    scored = quality.score_quality(docs, model, out="_quality")
-    return scored.where(F.col("_quality") >= 0.3).select(*_columns(docs))
+    score = spare_prefix(docs) + "quality"
+    scored = quality.score_quality(docs, model, out=score)
+    return scored.where(F.col(score) >= 0.3).select(*_columns(docs))
 
 
 def without_shared_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -28,10 +30,26 @@ def without_shared_lines(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Of near-duplicates, the document with the smallest id; those without an id stay."""
-    groups = near_duplicates.near_duplicates(docs, words=5, percent=80)
-    copies = groups.where(F.col("id") != F.col("component")).select(F.col("id").alias("doc_id"))
-    return docs.join(copies, "doc_id", "left_anti").select(*_columns(docs))
+    """Of near-duplicates, the document with the smallest id.
+
+    Rows with the same id and text are one document, and one of them stays.
+    Different texts under one id are judged apart. A document without an id
+    only stays if none of its near-duplicates has one.
+    """
+    key = spare_prefix(docs) + "key"
+    keyed = docs.withColumn(key, F.xxhash64("doc_id", "text"))
+    named = keyed.groupBy(F.col(key).alias("id")).agg(F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("n"))
+    path = work_path(spark, "groups")
+    near_duplicates.near_duplicates(keyed, words=5, percent=80, doc_id=key).join(named, "id").write.parquet(path)
+    groups = spark.read.parquet(path)
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "id")
+    first = groups.groupBy("component").agg(F.min(order).alias("first")).select("first.id")
+    copies = groups.join(first, "id", "left_anti").select(F.col("id").alias(key))
+    repeated = groups.where("n > 1").join(first, "id", "left_semi").select(F.col("id").alias(key))
+    kept = keyed.join(copies.union(repeated), key, "left_anti")
+    if not repeated.isEmpty():
+        kept = kept.unionByName(keyed.join(repeated, key, "left_semi").dropDuplicates([key]))
+    return kept.select(*_columns(docs))
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
