@@ -105,50 +105,41 @@ def _meetings(nodes: DataFrame, matches: int) -> DataFrame:
         .select("leader", "id").distinct()
 
 
-def near_sets(i: int, sets: list[np.ndarray], signatures: np.ndarray, percent: int) -> list[int]:
-    """Numbers of the sets that are as similar to set ``i`` as asked.
+def attach(i: int, roots: np.ndarray, sets: list[np.ndarray], signatures: np.ndarray, percent: int) -> None:
+    """Link set ``i`` with all that are as similar as asked.
 
-    Only those whose signatures agree in enough coordinates are read.
+    ``roots`` holds the smallest id that each set hangs together with. Sets that
+    hang together with ``i`` already are skipped, and of the others only those
+    whose signatures agree in enough coordinates are read.
     """
-    agreements = (signatures == signatures[i]).sum(axis=1)
-    near, own = [], sets[i]
-    for k in np.flatnonzero(agreements >= least_matches(percent)).tolist():
+    apart = np.flatnonzero(roots != roots[i])
+    agreements = (signatures[apart] == signatures[i]).sum(axis=1)
+    near, own = [i], sets[i]
+    for k in apart[agreements >= least_matches(percent)].tolist():
         other = sets[k]
-        # Sets are sorted and distinct, so common values stand side by side.
+        # Sets are distinct values, so equal neighbours in order are common ones.
         both = np.sort(np.concatenate([own, other]), kind="stable")
         n_both = int(np.count_nonzero(both[1:] == both[:-1]))
         if 100 * n_both >= percent * (len(own) + len(other) - n_both):
             near.append(k)
-    return near
+    if len(near) > 1:
+        joined = np.isin(roots, roots[near])
+        roots[joined] = roots[joined].min()
 
 
-def link_block(ids: np.ndarray, sets: list[np.ndarray], signatures: np.ndarray, first: list[int],
+def link_block(ids: np.ndarray, sets: list[np.ndarray], signatures: np.ndarray, leader: int,
                percent: int) -> np.ndarray:
     """The smallest id that each document hangs together with.
 
-    Documents numbered in ``first`` are compared with all, then every document
-    that none of them leads to.
+    The document numbered ``leader`` is compared with all, then every document
+    that it doesn't lead to.
     """
-    parent = list(range(len(ids)))
-
-    def root(i: int) -> int:
-        while parent[i] != i:
-            parent[i] = parent[parent[i]]
-            i = parent[i]
-        return i
-
-    pivot, leading = first[0], set(first)
-    for i in [*first, *(k for k in range(len(ids)) if k not in leading)]:
-        if i not in leading and root(i) == root(pivot):
-            continue
-        for k in near_sets(i, sets, signatures, percent):
-            a, b = root(i), root(k)
-            # The smaller id stays the root.
-            if ids[a] < ids[b]:
-                parent[b] = a
-            else:
-                parent[a] = b
-    return np.array([ids[root(i)] for i in range(len(ids))])
+    roots = ids.copy()
+    attach(leader, roots, sets, signatures, percent)
+    for i in range(len(ids)):
+        if roots[i] != roots[leader]:
+            attach(i, roots, sets, signatures, percent)
+    return roots
 
 
 LINKED = "leader long, id long, root long, apart boolean"
@@ -164,7 +155,7 @@ def _link(rows: DataFrame, percent: int, crossing: bool) -> DataFrame:
         if crossing:
             roots = _visit(ids, sets, signatures, np.flatnonzero(rows["visits"].to_numpy()), percent)
         else:
-            roots = link_block(ids, sets, signatures, [leader], percent)
+            roots = link_block(ids, sets, signatures, leader, percent)
         made = pd.DataFrame({"leader": rows["leader"], "id": ids, "root": roots, "apart": roots != roots[leader]})
         if sum(map(len, sets)) > LARGE_BLOCK:
             del rows, sets
@@ -179,8 +170,7 @@ def _visit(ids: np.ndarray, sets: list[np.ndarray], signatures: np.ndarray, visi
     """As link_block, but only ``visitors`` are compared with the others."""
     roots = ids.copy()
     for i in visitors.tolist():
-        near = np.isin(roots, roots[near_sets(i, sets, signatures, percent)])
-        roots[near] = roots[near].min()
+        attach(i, roots, sets, signatures, percent)
     return roots
 
 
