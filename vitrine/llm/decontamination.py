@@ -109,14 +109,15 @@ def _tables(benchmark: DataFrame, item_id: str, text: str, table_chars: int):
 
 def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, window: int = 13,
                         text: str = "text", item_id: str = "item_id", item_text: str = "text",
-                        table_chars: int = 32 << 20) -> DataFrame:
+                        table_chars: int = 4 << 20) -> DataFrame:
     """``docs`` with the benchmark passages found in each text.
 
     Adds ``n_words``, ``hit_spans`` (word ranges covered by occurring windows,
     end exclusive, merged) and ``item_ids`` (the items they come from, as
     strings in order); input columns of these names are replaced. Null and
     empty texts have no words; items without words never match, and an item
-    without an id is searched for but not listed.
+    without an id is searched for but not listed. Every character in a table
+    takes about 41 bytes in each Python worker.
     """
     spark = docs.sparkSession
     out = docs.drop("n_words", "hit_spans", "item_ids")
