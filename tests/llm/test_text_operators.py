@@ -180,9 +180,39 @@ def test_rare_words_are_scored_like_frequent_ones(spark):
     assert few == pytest.approx(all_words, rel=1e-5)
 
 
+def test_texts_with_the_same_ids_share_their_likelihood(spark):
+    definition = queries.word_tokenizer(os.environ["TOKENIZER_DIR"])
+    # Every way to cut the same ids into words; together they can't be likelier than certain.
+    parts = ["stop", "!", "go", "?", "now", "."]
+    texts = ["".join(p + " " * (cut >> i & 1) for i, p in enumerate(parts)) for cut in range(32)]
+    docs = frame(spark, ["stop! go? now."] * 200 + ["stop ! go ? now ."] * 200 + texts)
+    scores = [r["score"] for r in lm_scoring.score_texts(docs, docs["doc_id"] < 400, definition).collect() if r["id"] >= 400]
+    assert len(scores) == 32 and 0.05 < sum(10 ** s for s in scores) <= 1
+
+
+def test_training_takes_windows_from_every_text():
+    end, size = lm_scoring.CLASSES - 1, lm_scoring.WINDOW
+    lengths = np.array([1, 5, size, 40 * size, 1, 200 * size + 3])
+    path = np.repeat(np.arange(6), lengths)
+    path[-1] = end
+    turns = [lm_scoring.training_windows(path, lengths, t) for t in range(lm_scoring.TURNS)]
+    for found in turns:
+        assert set(found[:, 2].tolist()) == set(range(6)) and found.shape[1] == size + 2
+        assert (found == 5).all(axis=1).sum() >= 200 // lm_scoring.SPACING - 1
+
+
+def test_words_have_the_same_ids_alone_and_together():
+    definition = queries.word_tokenizer(os.environ["TOKENIZER_DIR"])
+    table = lm_scoring.WordTable(definition)
+    words = ["it's", "\u00a0", "caf\u00e9", "e\u0301t\u00e9", "x" * 90, "\u4e2d\u6587!?", "a\u2003b", "\u00a0", "\U0001f600"]
+    ids, sizes = table.spell(table.numbers([w.encode() for w in words]))
+    alone = [bpe.load_tokenizer(definition).encode(w, add_special_tokens=False).ids or [table.blank] for w in words]
+    assert [x.tolist() for x in np.split(ids, np.cumsum(sizes)[:-1])] == alone
+
+
 def random_layer(rng):
     pairs = rng.integers(0, 3, (lm_scoring.CLASSES,) * 2)
-    w = lm_scoring.train(np.zeros((0, lm_scoring.WINDOW + 2), int), pairs)
+    w = lm_scoring.first_weights(pairs)
     return w | {n: rng.normal(size=w[n].shape) * 0.3 for n in ("high", "low")}
 
 
@@ -204,7 +234,7 @@ def test_every_id_is_scored_once_with_what_stands_before_it():
     rng = np.random.default_rng(2)
     w = {k: v.astype(np.float32) for k, v in random_layer(rng).items()}
     end, size, overlap = lm_scoring.CLASSES - 1, lm_scoring.WINDOW, lm_scoring.OVERLAP
-    model = lm_scoring.AttentionModel(w, np.arange(end + 1), np.zeros(end + 1))
+    model = lm_scoring.AttentionModel(w, np.arange(end + 1), np.zeros(end + 1), np.ones(end + 1))
     texts = [np.append(rng.integers(0, end, n), end) for n in (0, 3, size - 1, size, 2 * size + 5, 200)]
     found = model.score(np.concatenate(texts), np.array([len(t) for t in texts]))
     want = []
