@@ -6,7 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import functions as F
 
-from vitrine.operators import identity, listings, reports, specs
+from vitrine.operators import assets, identity, listings, reports, specs
 from vitrine.operators.components import connected_components
 from vitrine.sources import html, snapshots
 
@@ -74,3 +74,19 @@ def test_cards_leave_out_what_is_unknown(spark):
     assert [tuple(f) for f in card["facts"]] == [("Affichage", "15.6 pouces, IPS, mat"),
                                                  ("Calcul", "i5, 4 cœurs, 3.5 GHz max."), ("Mémoire", "8 Go")]
     assert "A&lt;b X1" in card["html"] and empty["facts"] == [] and "<dl></dl>" in empty["html"]
+
+
+def test_the_latest_image_of_each_missing_product_is_stored(spark):
+    at = lambda day: None if day is None else datetime(2025, 1, day)
+    current = spark.createDataFrame([("a", "u1"), ("b", "u1"), ("c", "u2"), ("d", "u3"), ("e", "u4"), ("f", None)],
+                                    "product_id string, image_url string")
+    stored = spark.createDataFrame([("d.jpg",)], "filename string")
+    jpeg = "image/jpeg"
+    fetches = spark.createDataFrame([
+        ("u1", at(1), 200, jpeg, b"longer but old"), ("u1", at(2), 200, jpeg, b"ab"), ("u1", at(2), 200, jpeg, b"ac"),
+        ("u1", at(2), 200, jpeg, b"ac"), ("u1", at(2), 200, jpeg, b"z"), ("u1", at(3), 200, "text/html", b"page"),
+        ("u1", at(4), 500, None, None), ("u2", None, 200, jpeg, b"undated"), ("u3", at(1), 200, jpeg, b"stored before"),
+    ], "image_url string, fetched_at timestamp, status int, content_type string, content binary")
+    found = {tuple(r) for r in assets.new_assets(current, stored, fetches)
+             .select("filename", "stored_at", "n_bytes", F.col("content").cast("string")).collect()}
+    assert found == {("a.jpg", at(2), 2, "ac"), ("b.jpg", at(2), 2, "ac"), ("c.jpg", None, 7, "undated")}

@@ -22,19 +22,25 @@ def missing_assets(current: DataFrame, stored: DataFrame) -> DataFrame:
         .select("product_id", "filename", "image_url")
 
 
-def image_payloads(fetches: DataFrame) -> DataFrame:
-    """Latest good JPEG fetch per image link (ties: longer, then greater bytes)."""
+def image_payloads(fetches: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Latest good JPEG fetch of each of the ``wanted(image_url)`` links (ties: longer, then greater bytes).
+
+    Time and length choose the fetch. Image bytes are moved only for chosen
+    fetches, and compared only among those that are equal in both.
+    """
     good = fetches.where((F.col("status") == 200) & (F.col("content_type") == "image/jpeg")
-                         & F.col("content").isNotNull())
-    good = good.withColumn("_len", F.length("content"))
-    return latest_per_key(good, ["image_url"], ["fetched_at", "_len", "content"],
-                          ["fetched_at", "content"])
+                         & F.col("content").isNotNull()).withColumn("_len", F.length("content"))
+    chosen = (latest_per_key(good, ["image_url"], ["fetched_at", "_len"], ["fetched_at", "_len"])
+              .join(wanted, "image_url", "left_semi").toDF("_url", "_at", "_size"))
+    same = (F.col("image_url") == F.col("_url")) & F.col("fetched_at").eqNullSafe(F.col("_at")) & (F.col("_len") == F.col("_size"))
+    return (good.join(chosen, same, "left_semi").groupBy("image_url", "fetched_at")
+            .agg(F.max("content").alias("content")))
 
 
 def new_assets(current: DataFrame, stored: DataFrame, fetches: DataFrame) -> DataFrame:
     """Rows to append to the asset store: one per missing product with a payload."""
     todo = missing_assets(current, stored)
-    return (todo.join(image_payloads(fetches), "image_url")
+    return (todo.join(image_payloads(fetches, todo.select("image_url")), "image_url")
             .select("filename", "product_id", F.col("fetched_at").alias("stored_at"),
                     F.length("content").cast("long").alias("n_bytes"), "content"))
 
