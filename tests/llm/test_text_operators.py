@@ -198,7 +198,21 @@ def test_training_takes_windows_from_every_text():
     turns = [lm_scoring.training_windows(path, lengths, t) for t in range(lm_scoring.TURNS)]
     for found in turns:
         assert set(found[:, 2].tolist()) == set(range(6)) and found.shape[1] == size + 2
-        assert (found == 5).all(axis=1).sum() >= 200 // lm_scoring.SPACING - 1
+        assert (found == 5).all(axis=1).sum() >= 200 // lm_scoring.TURNS - 1
+
+
+def test_training_learns_from_every_place():
+    size = lm_scoring.WINDOW
+    lengths = np.array([1, 3 * size, 5, 2 * size + 1, 70 * size + 9])
+    path = np.arange(lengths.sum())
+    turns = [lm_scoring.training_windows(path, lengths, t)[:, 2:] for t in range(lm_scoring.TURNS)]
+    assert set(np.concatenate(turns).ravel().tolist()) == set(path.tolist())
+
+
+def test_most_frequent_words(spark):
+    counts = spark.createDataFrame([("a", 9), ("b", 5), ("c", 5), ("d", 1), ("e", 1)], "word string, n long")
+    found = [{r["word"] for r in lm_scoring.frequent_counts(counts, most).collect()} for most in (0, 1, 2, 3, 4, 5)]
+    assert found == [set(), {"a"}, {"a"}, {"a", "b", "c"}, {"a", "b", "c"}, {"a", "b", "c", "d", "e"}]
 
 
 def test_words_have_the_same_ids_alone_and_together():
