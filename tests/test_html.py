@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from vitrine.operators import pages
 from vitrine.sources import html as H
@@ -71,3 +73,24 @@ def test_extraction_jobs(spark):
     retry = pages.retry_frontier(caps).collect()
     assert [(r.url, r.attempts, r.last_status, r.give_up) for r in retry] == [
         ("https://s.example/pc/y.html", 1, 500, False)]
+
+
+def test_rows_of_many_pages_are_handed_on_in_small_batches(monkeypatch):
+    monkeypatch.setattr(H, "BATCH_ROWS", 50)
+
+    class Pages:
+        """Gives back the function that a task would run."""
+
+        schema = StructType().add("capture_id", "long").add("html", "string")
+
+        def select(self, *_):
+            return self
+
+        def mapInPandas(self, run, schema):
+            return run
+
+    run = H.explode_html(Pages(), H.spec_rows, H.SPEC_ROW_FIELDS, ["capture_id"])
+    n = 2 * H.BATCH_ROWS
+    made = list(run([pd.DataFrame({"capture_id": range(n), "html": [PRODUCT] * n})]))
+    assert [i for m in made for i in m["capture_id"]] == [i for i in range(n) for _ in range(3)]
+    assert max(map(len, made)) <= H.BATCH_ROWS + 3
