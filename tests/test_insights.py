@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
-from vitrine.operators import identity, price_model
+from vitrine.operators import identity, price_model, profile_scoring
 from vitrine.plans import jobs
 from vitrine.plans.catalog import catalog
 from vitrine.sources.tables import Tables
@@ -201,3 +203,32 @@ def test_latest_profiles_normalises(spark):
     got = {r.profile_id: (r.updated_at, r.price_basis, r.weights_ok)
            for r in profiles.latest_profiles(df).collect()}
     assert got == {1: (t1, "prix_min", False), 2: (t0, "prix_min", False), 3: (t0, "prix_public", False)}
+
+
+def test_profile_pages_from_large_blocks(monkeypatch):
+    rng = np.random.default_rng(4)
+    n, kinds = 12_000, 90
+    at, pick = rng.integers(0, kinds, n), lambda *values: rng.choice(np.array(values, object), kinds)
+    bases = rng.normal(size=(kinds, 20))[at] + (at % 3 == 0)[:, None] * rng.normal(size=(n, 20)) * 0.1
+    products = pd.DataFrame({
+        "basis": "prix", "product_id": [f"p{i}" for i in rng.permutation(n)], **{f"b{i}": bases[:, i] for i in range(20)},
+        "cpu_benchmark": pick(1000.0, 4000.0, np.nan)[at].astype(float), "res_width": pick(1280.0, 1920.0)[at].astype(float),
+        "taille": pick(11.6, 13.3, 15.6)[at].astype(float), "type_c": pick("", "Thunderbolt 3")[at], "brand": pick("hp", "msi", None)[at]})
+    some = lambda *values: [values[k] for k in rng.integers(0, len(values), 60)]
+    profiles = pd.DataFrame({
+        "profile_id": range(60), "price_basis": "prix", "w": list(rng.normal(size=(60, 20))), "page_size": some(1, 5, 40),
+        "min_cpu": some(np.nan, 3000.0), "min_res": some(np.nan, 1920.0), "min_screen": some(np.nan, 13.3),
+        "max_screen": some(np.nan, 13.3), "type_c_pattern": some(None, "bolt"), "brand_only": some(None, None, "hp", "none"),
+        "brand_exclude": some(None, "msi")})
+    scored, totals = [], profile_scoring._Leaves.totals
+    monkeypatch.setattr(profile_scoring._Leaves, "totals",
+                        lambda self, *a: (scored.append(len((found := totals(self, *a))[0])), found)[1])
+    found = profile_scoring._score_block(profiles, products)
+    for p in profiles.itertuples(index=False):
+        every = (bases * p.w).sum(axis=1)
+        rows = found[found["profile_id"] == p.profile_id]
+        assert np.allclose(rows[["lo", "hi"]], [every.min(), every.max()])
+        best = sorted((-t, i) for t, i, ok in zip(every, products["product_id"], profile_scoring._passes(p, products)) if ok)
+        assert rows["product_id"].dropna().tolist() == [i for _, i in best[:p.page_size]]
+    # Most totals are never worked out.
+    assert sum(scored) < 60 * n / 2
