@@ -157,6 +157,19 @@ def test_a_source_with_part_of_a_passage_hides_nothing(spark):
     assert found == {(2, 30, 80, 3, 20, 70), (3, 20, 70, 2, 30, 80)}
 
 
+def test_edited_passage_is_found_behind_parts_of_it(spark):
+    rng = random.Random(13)
+    rest = lambda n: words(rng, n, 100_000)
+    passage = rest(60)
+    edited = [*passage[:30], "new", *passage[31:]]
+    # The first two documents hold all keys that the edited passages have in common; the last ones only share a line.
+    texts = [[*rest(40), *passage[:30], *rest(40)], [*rest(40), *passage[31:], *rest(40)], [*rest(30), *passage, *rest(30)],
+             [*rest(20), *edited, *rest(60)], [*rest(50), *passage[:30], *rest(50)]]
+    found = passages.shared_passages(frame(spark, [" ".join(t) for t in texts]))
+    rows = {tuple(r) for r in passages.with_classes(found).collect()}
+    assert rows == {(2, 30, 90, 3, 20, 80, 2), (3, 20, 80, 2, 30, 90, 2)}
+
+
 def test_word_baseline_and_model(spark):
     definition = queries.word_tokenizer(os.environ["TOKENIZER_DIR"])
     texts = ["the cat sat on the mat " * 20, "the dog sat", None, "", "unseen Words the"]
