@@ -131,6 +131,15 @@ def test_every_copy_of_a_passage_is_found(spark):
     assert covered[2] >= set(range(140)) and covered[3] == set(range(20, 90))
 
 
+def test_a_repeated_word_is_covered_to_its_end(spark):
+    rng = random.Random(15)
+    rest = lambda n: words(rng, n, 100_000)
+    # The first document's run is too short for a passage. The longest agrees with the last one part by part.
+    texts = [[*rest(20), *["same"] * 30, *rest(20)], [*rest(30), *["same"] * 83, *rest(30)], [*rest(60), *["same"] * 53, *rest(20)]]
+    found = passages.shared_passages(frame(spark, [" ".join(t) for t in texts])).collect()
+    assert {k for r in found if r["doc_id"] == 1 for k in range(r["start"], r["end"])} == set(range(30, 113))
+
+
 def test_passages_that_just_agree_have_a_common_key():
     rng = np.random.default_rng(11)
     run = passages.common_run(50, 80)
@@ -146,6 +155,19 @@ def test_passages_that_just_agree_have_a_common_key():
             assert np.intersect1d(*(passages.keys(t, run)[0] for t in texts)).size
 
 
+def test_only_places_in_possible_passages_are_aligned():
+    rng = np.random.default_rng(14)
+    rest = lambda n: rng.integers(0, 1 << 60, n, np.uint64)
+    passage, line = rest(50), rest(30)
+    edited = passage.copy()
+    edited[25] += np.uint64(1)
+    text, other = (np.concatenate([rest(40), p, rest(60), line, rest(20)]) for p in (passage, edited))
+    assert passages.agree(passage, edited, 80)
+    at = np.array([40, 64, 69, 150, 160])
+    found = passages.may_agree(*(passages.shingle_hashes(t, 5) for t in (text, other)), at, 50, 80)
+    assert found.tolist() == [True, True, True, False, False]
+
+
 def test_a_source_with_part_of_a_passage_hides_nothing(spark):
     rng = random.Random(12)
     rest = lambda n: words(rng, n, 100_000)
