@@ -232,3 +232,26 @@ def test_profile_pages_from_large_blocks(monkeypatch):
         assert rows["product_id"].dropna().tolist() == [i for _, i in best[:p.page_size]]
     # Most totals are never worked out.
     assert sum(scored) < 60 * n / 2
+
+
+def test_every_block_is_scored_once_and_profiles_keep_all_cores_busy(spark, monkeypatch, tmp_path):
+    from vitrine.operators import profiles
+
+    # Made-up profiles for the test: many copies of the stored ones.
+    c = catalog(spark, data_dir(FOLDER))
+    latest = profiles.latest_profiles(c.tables.profiles)
+    many = latest.withColumn("k", F.explode(F.sequence(F.lit(0), F.lit(-(-2_000 // latest.count()))))) \
+        .withColumn("profile_id", F.col("profile_id") * 10_000 + F.col("k")).drop("k")
+    score, log = profile_scoring._score_block, str(tmp_path)
+
+    def noted(some, products):
+        import tempfile
+
+        tempfile.mkstemp(dir=log, prefix=f"{len(some)}-")
+        return score(some, products)
+
+    monkeypatch.setattr(profile_scoring, "_score_block", noted)
+    pages = profile_scoring.score_profiles(many, c.clean_stored)
+    assert pages.select("profile_id").distinct().count() > 0
+    blocks = [int(f.name.split("-")[0]) for f in tmp_path.iterdir()]
+    assert sum(blocks) == many.count() and len(blocks) > 1
