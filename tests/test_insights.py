@@ -235,13 +235,16 @@ def test_profile_pages_from_large_blocks(monkeypatch):
 
 
 def test_every_block_is_scored_once_and_profiles_keep_all_cores_busy(spark, monkeypatch, tmp_path):
-    from vitrine.operators import profiles
-
-    # Made-up profiles for the test: many copies of the stored ones.
-    c = catalog(spark, data_dir(FOLDER))
-    latest = profiles.latest_profiles(c.tables.profiles)
-    many = latest.withColumn("k", F.explode(F.sequence(F.lit(0), F.lit(-(-2_000 // latest.count()))))) \
-        .withColumn("profile_id", F.col("profile_id") * 10_000 + F.col("k")).drop("k")
+    # Made-up laptops and profiles for the test.
+    rng, n = np.random.default_rng(6), 2_000
+    products = spark.createDataFrame(
+        [("prix", f"p{i}", *rng.normal(size=20).tolist(), 4000.0, 1920.0, 15.6, "", "hp") for i in range(30)],
+        ", ".join(["basis string, product_id string", *(f"b{i} double" for i in range(20)),
+                   "cpu_benchmark double, res_width double, taille double, type_c string, brand string"]))
+    profiles = spark.createDataFrame(
+        [(i, "prix", rng.normal(size=20).tolist(), 3, *[None] * 7) for i in range(n)],
+        "profile_id long, price_basis string, w array<double>, page_size int, min_cpu double, min_res double, "
+        "min_screen double, max_screen double, type_c_pattern string, brand_only string, brand_exclude string")
     score, log = profile_scoring._score_block, str(tmp_path)
 
     def noted(some, products):
@@ -251,7 +254,8 @@ def test_every_block_is_scored_once_and_profiles_keep_all_cores_busy(spark, monk
         return score(some, products)
 
     monkeypatch.setattr(profile_scoring, "_score_block", noted)
-    pages = profile_scoring.score_profiles(many, c.clean_stored)
-    assert pages.select("profile_id").distinct().count() > 0
+    for name in ("rule_bases", "profile_settings"):
+        monkeypatch.setattr(profile_scoring, name, lambda rows: rows)
+    assert len(profile_scoring.score_profiles(profiles, products).collect()) == 3 * n
     blocks = [int(f.name.split("-")[0]) for f in tmp_path.iterdir()]
-    assert sum(blocks) == many.count() and len(blocks) > 1
+    assert sum(blocks) == n and len(blocks) > 1
